@@ -276,3 +276,113 @@ def repeat_purchases(spark, data_dir):
 
 def recovery_rate_by_offer(spark, data_dir):
     return reports.recovery_rate_by_offer(inputs.recovery_outcomes(spark, data_dir))
+
+
+# -- whole run, serving and export -------------------------------------------
+
+def end_to_end_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole campaign flow over the raw log and return the stored campaigns."""
+    from basketflow.plans.campaign_run import run_campaign
+
+    return run_campaign(store_for(spark, data_dir), inputs.raw_events(spark, data_dir))
+
+
+def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish profiles, the top 50,000 pairs and the catalog; report their sizes."""
+    from basketflow.plans.serving import publish_serving as publish
+
+    clean = clean_events(spark, data_dir)
+    return publish(
+        store_for(spark, data_dir),
+        affinity.user_profiles(clean),
+        baskets.item_pairs(clean),
+        catalog.product_catalog(clean),
+        50000,
+    )
+
+
+def verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures of the outputs last stored by the campaign run.
+
+    Reads only stored tables; when none exist yet for this data folder the
+    campaign run is executed first so that there is something to verify.
+    """
+    from basketflow.plans.campaign_run import run_campaign
+    from basketflow.plans.serving import verify_outputs as verify
+
+    store = store_for(spark, data_dir)
+    if not all(store.exists(n) for n in ("clean_logs", "item_pairs", "user_profiles", "campaigns")):
+        run_campaign(store, inputs.raw_events(spark, data_dir))
+    return verify(store)
+
+
+def batched_serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the published serving tables as documents in batches of 1,000."""
+    from basketflow.plans.serving import JsonFolderStore, export_batched, read_serving
+
+    store = store_for(spark, data_dir)
+    publish_serving(spark, data_dir)
+    folder = f"{store.root}/documents"
+    local = folder.split("file:", 1)[-1]
+    tables = {name: read_serving(store, name) for name in ("user_profiles", "item_pairs", "product_catalog")}
+    return export_batched(spark, tables, JsonFolderStore(local), 1000)
+
+
+# -- delivered files ---------------------------------------------------------
+
+def _ingested(spark: SparkSession, data_dir: str):
+    from basketflow.plans.ingest import ingest
+
+    store = store_for(spark, data_dir)
+    return store, ingest(store, inputs.incoming_lines(spark, data_dir))
+
+
+def ingest_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the cleaned records of delivered files to the clean event table, each file once."""
+    return _ingested(spark, data_dir)[1]
+
+
+def incoming_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable lines of the delivered files, stored beside the clean table."""
+    from basketflow.plans.ingest import QUARANTINE_SCHEMA
+    from basketflow.sources import incoming
+
+    store = store_for(spark, data_dir)
+    parsed = incoming.parse_lines(inputs.incoming_lines(spark, data_dir))
+    store.write(incoming.quarantine(parsed), "incoming_line_quarantine_all")
+    return store.read("incoming_line_quarantine_all", QUARANTINE_SCHEMA)
+
+
+def incoming_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketflow.plans.ingest import clean_records
+    from basketflow.sources import incoming
+
+    lines = inputs.incoming_lines(spark, data_dir)
+    parsed = incoming.parse_lines(lines)
+    kept = clean_records(incoming.records(parsed))
+    return incoming.file_report(lines, parsed, kept)
+
+
+def profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh stored profiles for the users touched by the delivered files."""
+    from basketflow.plans.ingest import refresh_profiles
+
+    store, _ = _ingested(spark, data_dir)
+    return refresh_profiles(store, clean_events(spark, data_dir))
+
+
+def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the stored catalog for the items touched by the delivered files."""
+    from basketflow.plans.ingest import refresh_catalog
+
+    store, _ = _ingested(spark, data_dir)
+    return refresh_catalog(store, clean_events(spark, data_dir))
+
+
+def profile_changes_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose top three change once the delivered files are counted."""
+    from basketflow.plans.ingest import profile_changes
+
+    before = affinity.user_profiles(clean_events(spark, data_dir))
+    after = profiles_upsert(spark, data_dir)
+    return profile_changes(before, after)
