@@ -386,3 +386,59 @@ def profile_changes_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
     before = affinity.user_profiles(clean_events(spark, data_dir))
     after = profiles_upsert(spark, data_dir)
     return profile_changes(before, after)
+
+
+# -- sketches, visits, graph and itemsets ----------------------------------
+
+def approx_daily_distinct_users(spark, data_dir):
+    from basketflow.operators import sketches
+
+    return sketches.approx_daily_distinct_users(clean_events(spark, data_dir))
+
+
+def approx_distinct_sessions_per_item(spark, data_dir):
+    from basketflow.operators import sketches
+
+    return sketches.approx_distinct_sessions_per_item(clean_events(spark, data_dir))
+
+
+def approx_top_viewed_items(spark, data_dir):
+    from basketflow.operators import sketches
+
+    return sketches.approx_top_viewed_items(clean_events(spark, data_dir), 100)
+
+
+def approx_price_quantiles(spark, data_dir):
+    from basketflow.operators import sketches
+
+    return sketches.approx_price_quantiles(clean_events(spark, data_dir))
+
+
+def inactivity_sessions(spark, data_dir):
+    from basketflow.operators import sessions
+
+    return sessions.inactivity_sessions(clean_events(spark, data_dir))
+
+
+def _stored_pairs(spark, data_dir):
+    store = store_for(spark, data_dir)
+    store.write(_pairs(spark, data_dir), "item_pairs")
+    return store.read("item_pairs", schema=schemas.ITEM_PAIRS_SCHEMA)
+
+
+def copurchase_components(spark, data_dir):
+    from basketflow.operators import graph
+
+    return graph.connected_components(_stored_pairs(spark, data_dir), min_count=2)
+
+
+def copurchase_item_rank(spark, data_dir):
+    from basketflow.operators import graph
+
+    return graph.item_rank(_stored_pairs(spark, data_dir))
+
+
+def frequent_itemsets(spark, data_dir):
+    from basketflow.operators import itemsets
+
+    return itemsets.frequent_itemsets(clean_events(spark, data_dir))
