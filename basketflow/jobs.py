@@ -442,3 +442,91 @@ def frequent_itemsets(spark, data_dir):
     from basketflow.operators import itemsets
 
     return itemsets.frequent_itemsets(clean_events(spark, data_dir))
+
+
+# -- streaming ---------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, data_dir: str, name: str, start, source: str = "raw"):
+    """Run a streaming query over the arrived files until none are left, then stop."""
+    from basketflow.streaming import sources
+
+    store = store_for(spark, data_dir)
+    stream = (
+        sources.raw_event_stream(spark, data_dir, "raw_events.parquet")
+        if source == "raw"
+        else sources.request_stream(spark, data_dir, "decision_requests.parquet")
+    )
+    query = start(stream, store, f"{store.root}/_checkpoints/{name}")
+    query.awaitTermination()
+    return store
+
+
+def streaming_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the log as a stream; returns everything appended to the streamed clean table."""
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "clean_logs", sq.start_clean_logs)
+    return store.read_batches(sq.CLEAN, schemas.CLEAN_SCHEMA)
+
+
+def streaming_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "event_counts", sq.start_event_counts)
+    return store.read(sq.EVENT_COUNTS, sq.EVENT_COUNTS_SCHEMA)
+
+
+def streaming_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "user_profiles", sq.start_user_profiles)
+    return store.read(sq.PROFILES, schemas.USER_PROFILES_SCHEMA)
+
+
+def streaming_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "catalog", sq.start_catalog)
+    return store.read(sq.CATALOG, schemas.PRODUCT_CATALOG_SCHEMA)
+
+
+def streaming_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "item_pairs", sq.start_item_pairs)
+    return store.read(sq.PAIRS, schemas.ITEM_PAIRS_SCHEMA)
+
+
+def streaming_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly counts per type, each hour emitted once closed by a 3-hour lateness allowance."""
+    from basketflow.streaming import queries as sq
+
+    store = _stream_run(spark, data_dir, "hourly_counts", sq.start_hourly_counts)
+    return store.read_batches(sq.HOURLY, sq.HOURLY_SCHEMA)
+
+
+def streaming_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaigns for carts left unbought for an hour of event time, labelled with stored profiles."""
+    from basketflow.streaming import queries as sq
+
+    profiles = user_profiles(spark, data_dir)
+    store = _stream_run(
+        spark, data_dir, "abandoned_carts", lambda s, st, ck: sq.start_abandoned_carts(s, profiles, st, ck)
+    )
+    return store.read_batches(sq.CAMPAIGNS, sq.STREAM_CAMPAIGNS_SCHEMA)
+
+
+def streaming_recommend_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer decision requests as they arrive, against the stored profiles and catalog."""
+    from basketflow.streaming import queries as sq
+
+    profiles = user_profiles(spark, data_dir)
+    catalog_ = product_catalog(spark, data_dir)
+    store = _stream_run(
+        spark,
+        data_dir,
+        "recommend",
+        lambda s, st, ck: sq.start_recommend(s, profiles, catalog_, st, ck),
+        source="requests",
+    )
+    return store.read_batches(sq.DECISIONS, sq.DECISIONS_SCHEMA)

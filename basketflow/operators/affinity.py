@@ -43,26 +43,29 @@ def ranked_categories(clean: DataFrame, weights: Mapping[str, int] = DEFAULT_WEI
     return rank_within_user(user_category_scores(clean, weights)).select("user_id", "category", "score", "rank")
 
 
-def top_n_profiles(
-    clean: DataFrame,
-    field: str = "category",
-    n: int = 3,
-    weights: Mapping[str, int] = DEFAULT_WEIGHTS,
-    out: str | None = None,
-) -> DataFrame:
+def profiles_from_scores(scores: DataFrame, field: str, n: int, out: str) -> DataFrame:
     """One row per user: array of up to n (field, score) structs in rank order."""
-    ranked = rank_within_user(interest_scores(clean, field, weights), field).where(F.col("rank") <= n)
+    ranked = rank_within_user(scores, field).where(F.col("rank") <= n)
     grouped = ranked.groupBy("user_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", field, "score"))).alias("ranked")
     )
     return grouped.select(
         "user_id",
-        F.transform("ranked", lambda e: F.struct(e[field].alias(field), e["score"].alias("score"))).alias(
-            out or f"top_{field.rstrip('y') + 'ies' if field.endswith('y') else field + 's'}"
-        ),
+        F.transform("ranked", lambda e: F.struct(e[field].alias(field), e["score"].alias("score"))).alias(out),
     )
 
 
+def top_n_profiles(
+    clean: DataFrame,
+    field: str,
+    n: int,
+    weights: Mapping[str, int],
+    out: str,
+) -> DataFrame:
+    """Each user's n favourite values of ``field`` by weighted score."""
+    return profiles_from_scores(interest_scores(clean, field, weights), field, n, out)
+
+
 def user_profiles(clean: DataFrame, n: int = 3, weights: Mapping[str, int] = DEFAULT_WEIGHTS) -> DataFrame:
     """Each user's n favourite categories by weighted score."""
     return top_n_profiles(clean, "category", n, weights, out="top_categories")

@@ -22,7 +22,7 @@ def purchase_baskets(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("event_type") == "purchase").select("session_id", "item_id").distinct()
 
 
-def basket_pairs(baskets: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFrame:
+def basket_pairs(baskets: DataFrame, bucket_items: int = BUCKET_ITEMS, carry: str | None = None) -> DataFrame:
     """One row per (session, item_1, item_2) with item_1 < item_2 in one basket.
 
     The session size comes from a map-side-combined count, so a hot session
@@ -33,25 +33,30 @@ def basket_pairs(baskets: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFr
     k = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(bucket_items))).cast("int")
     sized = baskets.join(sizes.select("session_id", k.alias("k")), "session_id")
     bucket = F.pmod(F.xxhash64("item_id"), F.col("k")).cast("int")
-    rows = sized.select("session_id", "item_id", "k", bucket.alias("b"))
+    extra = [carry] if carry else []
+    rows = sized.select("session_id", "item_id", "k", bucket.alias("b"), *extra)
     # Each row goes to cells (min(b, j), max(b, j)) for j in 0..k-1.
     cells = rows.select(
         "session_id",
         "item_id",
         "b",
+        *extra,
         F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("j"),
     ).select(
         "session_id",
         "item_id",
         "b",
+        *extra,
         F.least("b", "j").alias("c1"),
         F.greatest("b", "j").alias("c2"),
     )
     left = cells.select(
-        "session_id", "c1", "c2", F.col("item_id").alias("item_1"), F.col("b").alias("b1")
+        "session_id", "c1", "c2", F.col("item_id").alias("item_1"), F.col("b").alias("b1"),
+        *([F.col(carry).alias(f"{carry}_1")] if carry else []),
     )
     right = cells.select(
-        "session_id", "c1", "c2", F.col("item_id").alias("item_2"), F.col("b").alias("b2")
+        "session_id", "c1", "c2", F.col("item_id").alias("item_2"), F.col("b").alias("b2"),
+        *([F.col(carry).alias(f"{carry}_2")] if carry else []),
     )
     joined = left.join(right, ["session_id", "c1", "c2"])
     # On the diagonal cell both items come from the same bucket; off it, from
@@ -60,7 +65,8 @@ def basket_pairs(baskets: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFr
         ((F.col("c1") == F.col("c2")) & (F.col("b1") == F.col("b2")))
         | ((F.col("c1") != F.col("c2")) & (F.col("b1") != F.col("b2")))
     )
-    return joined.where(keep).select("session_id", "item_1", "item_2")
+    carried = [f"{carry}_1", f"{carry}_2"] if carry else []
+    return joined.where(keep).select("session_id", "item_1", "item_2", *carried)
 
 
 def item_pairs(clean: DataFrame, bucket_items: int = BUCKET_ITEMS) -> DataFrame:

@@ -90,6 +90,18 @@ class TableStore:
             raise MissingTable(f"stored table '{name}' has no committed version under {self.root}")
         return v[-1][1]
 
+    def read_before(
+        self, name: str, version: int, schema: T.StructType | None = None, fmt: str = "parquet"
+    ) -> DataFrame | None:
+        """The latest committed version with an id below ``version``, or None."""
+        older = [path for v, path in self.versions(name) if v < version]
+        if not older:
+            return None
+        reader = self.spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(older[-1])
+
     def has_version(self, name: str, version: int) -> bool:
         return any(v == version for v, _ in self.versions(name))
 
@@ -166,8 +178,11 @@ class TableStore:
                 out.append(f"{self.root}/{name}/{child}")
         return sorted(out)
 
-    def read_batches(self, name: str, schema: T.StructType) -> DataFrame:
+    def read_batches(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:
+        """Union of the committed batches (only those whose name sorts below ``before``)."""
         paths = self.batches(name)
+        if before is not None:
+            paths = [p for p in paths if p.rsplit("/", 1)[-1][2:].rsplit("-", 1)[0] < before]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
