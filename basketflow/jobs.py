@@ -530,3 +530,42 @@ def streaming_recommend_campaign(spark: SparkSession, data_dir: str) -> DataFram
         source="requests",
     )
     return store.read_batches(sq.DECISIONS, sq.DECISIONS_SCHEMA)
+
+
+# -- learned scores and choices -------------------------------------------------
+
+def recovery_conversion_model(spark, data_dir):
+    from basketflow.operators import models
+
+    return models.recovery_conversion_model(inputs.recovery_outcomes(spark, data_dir), clean_events(spark, data_dir))
+
+
+def purchase_propensity(spark, data_dir):
+    from basketflow.operators import models
+
+    return models.purchase_propensity(clean_events(spark, data_dir))
+
+
+def offer_uplift_choice(spark, data_dir):
+    from basketflow.operators import models
+
+    return models.offer_uplift_choice(clean_events(spark, data_dir), inputs.recovery_outcomes(spark, data_dir))
+
+
+def implicit_item_recommendations(spark, data_dir):
+    from basketflow.operators import models
+
+    shared_dir_ready(spark)
+    return models.implicit_item_recommendations(clean_events(spark, data_dir))
+
+
+def user_segments(spark, data_dir):
+    from basketflow.operators import models
+
+    return models.user_segments(affinity.user_category_scores(clean_events(spark, data_dir)))
+
+
+def shared_dir_ready(spark: SparkSession) -> str:
+    from basketflow.sources.tables import shared_dir
+
+    return shared_dir(spark)

@@ -167,3 +167,64 @@ DISTINCT_CARTS_CTE = """
 DISTINCT_CARTS_SQL = DISTINCT_CARTS_CTE + "SELECT user_id, session_id, item_id, category, event_timestamp FROM carts"
 
 ABANDONED_CARTS_SQL = DISTINCT_CARTS_CTE + "SELECT user_id, session_id, item_id, category, event_timestamp FROM abandoned"
+
+# Campaign statements follow ``WITH clean AS (...)`` plus the profile-name and catalog CTEs.
+_LABEL = (
+    "CASE WHEN list_contains(coalesce(n.top_category_names, []::VARCHAR[]), {cat}) "
+    "THEN 'High_Discount' ELSE 'Standard_Reminder' END"
+)
+
+CAMPAIGNS_CTE = f"""
+, campaigns AS (
+  SELECT a.user_id, a.session_id, a.item_id, a.category, a.cart_price,
+         {_LABEL.format(cat='a.category')} AS campaign_type
+  FROM abandoned a LEFT JOIN names n ON n.user_id = a.user_id)
+"""
+
+ASSIGN_CAMPAIGNS_SQL = "SELECT user_id, session_id, item_id, category, campaign_type FROM campaigns"
+
+CAMPAIGN_COUNTS_SQL = "SELECT campaign_type, count(*) AS count FROM campaigns GROUP BY 1"
+
+ABANDONED_CART_VALUE_BY_CAMPAIGN_SQL = """
+SELECT campaign_type, count(*) AS carts, count(cart_price) AS priced, coalesce(sum(cart_price), 0.0) AS value
+FROM campaigns GROUP BY 1
+"""
+
+ABANDONMENT_RATE_BY_CATEGORY_SQL = """
+SELECT c.category, count(*) AS carts, count(a.item_id) AS abandoned, count(a.item_id) / count(*) AS rate
+FROM carts c LEFT JOIN abandoned a USING (user_id, session_id, item_id) GROUP BY c.category
+"""
+
+CAPPED_CAMPAIGN_BATCH_SQL = f"""
+SELECT b.user_id, b.session_id, b.item_id, b.category, {_LABEL.format(cat='b.category')} AS campaign_type
+FROM (SELECT * FROM carts ORDER BY user_id, session_id, item_id LIMIT 200000) b
+LEFT JOIN names n ON n.user_id = b.user_id
+WHERE NOT EXISTS (SELECT 1 FROM bought p
+  WHERE p.user_id = b.user_id AND p.session_id = b.session_id AND p.item_id = b.item_id)
+"""
+
+CAMPAIGN_VS_CATALOG_DISAGREEMENT_SQL = f"""
+SELECT * FROM (
+  SELECT c.user_id, c.session_id, c.item_id, c.category AS cart_category, k.category AS catalog_category,
+         c.campaign_type AS batch_label, {_LABEL.format(cat='k.category')} AS catalog_label
+  FROM campaigns c LEFT JOIN catalog k ON k.item_id = c.item_id LEFT JOIN names n ON n.user_id = c.user_id)
+WHERE batch_label <> catalog_label
+"""
+
+RECOMMEND_CTE = """
+, decisions AS (
+  SELECT r.request_id, r.user_id, r.item_id,
+    CASE WHEN n.user_id IS NOT NULL AND k.item_id IS NOT NULL THEN k.category END AS item_category,
+    CASE WHEN n.user_id IS NOT NULL AND k.item_id IS NOT NULL THEN k.brand END AS item_brand,
+    CASE WHEN n.user_id IS NOT NULL AND k.item_id IS NOT NULL THEN n.top_category_names END AS user_top_categories,
+    CASE WHEN n.user_id IS NOT NULL AND k.item_id IS NOT NULL THEN
+      CASE WHEN list_contains(n.top_category_names, k.category) THEN 'High_Discount' ELSE 'Standard_Reminder' END END
+      AS campaign_type,
+    CASE WHEN n.user_id IS NULL THEN 'User profile not found'
+         WHEN k.item_id IS NULL THEN 'Product not found' END AS error
+  FROM decision_requests r LEFT JOIN names n ON n.user_id = r.user_id LEFT JOIN catalog k ON k.item_id = r.item_id)
+"""
+
+RECOMMEND_CAMPAIGN_SQL = "SELECT * FROM decisions"
+
+REQUEST_DECISION_COUNTS_SQL = "SELECT campaign_type, error, count(*) AS requests FROM decisions GROUP BY 1, 2"

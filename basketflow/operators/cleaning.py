@@ -223,3 +223,22 @@ SELECT timestamp, session_id, user_id, event_type, product_id, price, referrer,
 FROM raw_events
 GROUP BY ALL HAVING count(*) >= 2
 """
+
+
+def _duck_audit(cell: str, key: str) -> str:
+    state = (
+        f"CASE WHEN {cell} IS NULL THEN 0 "
+        f"WHEN NOT json_valid({cell}) THEN 1 "
+        f"WHEN CASE WHEN json_valid({cell}) THEN json_type({cell}) END <> 'OBJECT' THEN 1 "
+        f"WHEN NOT list_contains(CASE WHEN json_valid({cell}) THEN json_keys({cell}) END, '{key}') THEN 2 "
+        f"WHEN CASE WHEN json_valid({cell}) THEN json_extract_string({cell}, '$.{key}') END IS NULL THEN 3 ELSE 4 END"
+    )
+    return (
+        f"SELECT '{cell}.{key}' AS field, count(*) FILTER (WHERE s = 0) AS null_cell, "
+        "count(*) FILTER (WHERE s = 1) AS not_object, count(*) FILTER (WHERE s = 2) AS missing_key, "
+        "count(*) FILTER (WHERE s = 3) AS null_value, count(*) FILTER (WHERE s = 4) AS present "
+        f"FROM (SELECT {state} AS s FROM raw_events)"
+    )
+
+
+METADATA_FIELD_AUDIT_SQL = "\nUNION ALL\n".join(_duck_audit(cell, key) for cell, key, _ in METADATA_FIELDS)
