@@ -18,6 +18,10 @@ ISO_TIMESTAMP_PATTERN = (
     r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 
+# The shape of nearly every logged time: date, space or 'T', HH:mm:ss, optional
+# fraction, no zone. It is cast directly; other shapes take the general path.
+COMMON_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+
 # A decimal number with optional sign, fraction and exponent (no grouping commas).
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -53,7 +57,9 @@ def parse_timestamp(c: Column | str) -> Column:
         )
     )
     canonical = F.concat(date, F.lit("T"), time, offset)
-    return F.when(s.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX")))
+    return F.when(s.rlike(COMMON_TIMESTAMP_PATTERN), F.concat(s, F.lit("Z")).try_cast("timestamp")).when(
+        s.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"))
+    )
 
 
 def parse_price(c: Column | str) -> Column:
@@ -70,11 +76,21 @@ def parse_stock(c: Column | str) -> Column:
     return F.when(in_range, d.try_cast("int"))
 
 
+def looks_like_object(c: Column | str) -> Column:
+    """Cheap pre-check: a JSON object cell ends with '}' (trailing white space aside).
+
+    Truncated cells fail it and are never handed to the JSON parser, whose
+    error path is far slower than a successful parse.
+    """
+    return F.rtrim(_col(c), F.lit(" \t\r\n")).endswith("}")
+
+
 def json_field(c: Column | str, key: str) -> Column:
     """Top-level key of a JSON object cell, as text.
 
     Keys are case-sensitive and the first of duplicated keys wins; escapes
     are decoded; a non-string value gives its JSON text; a missing key, a
-    JSON null or a malformed cell gives NULL.
+    JSON null or a malformed cell (including text after the object) gives NULL.
     """
-    return F.get_json_object(_col(c), f"$.{key}")
+    cell = _col(c)
+    return F.when(looks_like_object(cell), F.get_json_object(cell, f"$.{key}"))

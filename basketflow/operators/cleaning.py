@@ -14,6 +14,7 @@ from basketflow.functions.parsing import (
     DECIMAL_PATTERN,
     ISO_TIMESTAMP_PATTERN,
     json_field,
+    looks_like_object,
     parse_price,
     parse_stock,
     parse_timestamp,
@@ -41,8 +42,17 @@ def keep_condition(raw: DataFrame | None = None) -> Column:
     )
 
 
-def typed_columns() -> list[Column]:
-    """The thirteen clean columns computed from the nine raw ones."""
+def _with_stock_text(raw: DataFrame) -> DataFrame:
+    """Extract the stock text once; its parse refers to it several times."""
+    return raw.withColumn("_stock_text", json_field("product_metadata", "stock"))
+
+
+def typed_columns(stock_text: str | None = None) -> list[Column]:
+    """The thirteen clean columns computed from the nine raw ones.
+
+    With ``stock_text`` the stock is parsed from that already-extracted column.
+    """
+    stock_src = F.col(stock_text) if stock_text else json_field("product_metadata", "stock")
     return [
         parse_timestamp("timestamp").alias("event_timestamp"),
         F.col("session_id"),
@@ -56,7 +66,7 @@ def typed_columns() -> list[Column]:
         json_field("user_metadata", "loc").alias("user_location"),
         json_field("product_metadata", "category").alias("category"),
         json_field("product_metadata", "brand").alias("brand"),
-        parse_stock(json_field("product_metadata", "stock")).alias("stock"),
+        parse_stock(stock_src).alias("stock"),
     ]
 
 
@@ -66,7 +76,7 @@ def clean_logs(raw: DataFrame) -> DataFrame:
     Repeats are kept and nothing is trimmed or case-folded. The filter runs on
     raw columns before any parsing, so dropped rows are never parsed.
     """
-    return raw.where(keep_condition()).select(*typed_columns())
+    return _with_stock_text(raw.where(keep_condition())).select(*typed_columns("_stock_text"))
 
 
 def reject_reason() -> Column:
@@ -106,24 +116,33 @@ def inspect_raw_log(raw: DataFrame) -> DataFrame:
 
 def metadata_field_audit(raw: DataFrame) -> DataFrame:
     """Per embedded JSON field: how many cells are NULL, not an object, lack the key,
-    hold JSON null or hold a value. One scan, one global aggregate."""
+    hold JSON null or hold a value. One scan, one global aggregate; each cell's
+    key list is extracted once."""
+    staged = raw.select(
+        *[
+            F.when(looks_like_object(cell), F.json_object_keys(F.col(cell))).alias(f"_keys_{cell}")
+            for cell in ("user_metadata", "product_metadata")
+        ],
+        *[json_field(cell, key).alias(f"_v_{cell}_{key}") for cell, key, _ in METADATA_FIELDS],
+        F.col("user_metadata").isNull().alias("_null_user_metadata"),
+        F.col("product_metadata").isNull().alias("_null_product_metadata"),
+    )
     aggs = []
     fields = []
     for cell, key, _ in METADATA_FIELDS:
-        keys = F.json_object_keys(F.col(cell))
-        value = json_field(cell, key)
+        keys = F.col(f"_keys_{cell}")
         state = (
-            F.when(F.col(cell).isNull(), F.lit(0))
+            F.when(F.col(f"_null_{cell}"), F.lit(0))
             .when(keys.isNull(), F.lit(1))
             .when(~F.array_contains(keys, F.lit(key)), F.lit(2))
-            .when(value.isNull(), F.lit(3))
+            .when(F.col(f"_v_{cell}_{key}").isNull(), F.lit(3))
             .otherwise(F.lit(4))
         )
         name = f"{cell}.{key}"
         fields.append(name)
         for i in range(5):
             aggs.append(F.count_if(state == i).alias(f"{name}|{i}"))
-    wide = raw.agg(*aggs)
+    wide = staged.agg(*aggs)
     rows = [
         F.struct(
             F.lit(name).alias("field"),

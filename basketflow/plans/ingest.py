@@ -46,7 +46,10 @@ QUARANTINE = "incoming_line_quarantine"
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Accepted CSV records cleaned exactly as the raw log is, keeping file and line."""
-    return records.where(cleaning.keep_condition()).select("file_name", "line_no", *cleaning.typed_columns())
+    kept = records.where(cleaning.keep_condition()).withColumn(
+        "_stock_text", cleaning.json_field("product_metadata", "stock")
+    )
+    return kept.select("file_name", "line_no", *cleaning.typed_columns("_stock_text"))
 
 
 def appended(store: TableStore) -> DataFrame:
@@ -59,12 +62,13 @@ def ingest(store: TableStore, lines: DataFrame) -> DataFrame:
 
     Returns every appended record of the table, this run's and earlier ones.
     """
-    parsed = incoming.parse_lines(lines)
     done = appended(store).select("file_name").distinct()
-    fresh = parsed.join(done, "file_name", "left_anti")
+    # Parsed once for both outputs; lost cached blocks are recomputed from the lines.
+    fresh = incoming.parse_lines(lines.join(done, "file_name", "left_anti")).persist()
     batch = uuid.uuid4().hex
     store.append_batch(incoming.quarantine(fresh), QUARANTINE, batch)
     store.append_batch(clean_records(incoming.records(fresh)), APPENDED, batch)
+    fresh.unpersist()
     return appended(store)
 
 

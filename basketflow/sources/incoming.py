@@ -60,8 +60,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Output columns: file_name, line_no, line, header_ok (of the file),
     status ('header', 'record', 'blank', 'repeated_header', 'bad_header',
-    'unclosed_quote', 'wrong_cell_count') and, for records, the nine raw
-    columns bound by the file's header.
+    'unclosed_quote', 'wrong_cell_count') and the nine raw columns bound by
+    the file's header (meaningful where status is 'record').
     """
     once = lines.dropDuplicates(["file_name", "line_no"])
     shaped = once.select(
@@ -71,6 +71,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         F.col("line").rlike(WELL_FORMED).alias("_wf"),
         F.col("line").rlike(UNCLOSED).alias("_open"),
     ).withColumn("_cells", F.when(F.col("_wf"), split_cells(F.col("line"))))
+    shaped = shaped.withColumn("_vals", F.transform("_cells", cell_value))
     headers = shaped.where(F.col("line_no") == 1).select(
         "file_name",
         F.coalesce(F.col("_wf") & (F.size("_cells") == len(RAW_COLUMNS)) & is_header(F.col("_cells")), F.lit(False)).alias(
@@ -89,13 +90,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(~nine, F.lit("wrong_cell_count"))
         .otherwise(F.lit("record"))
     )
-    j = j.withColumn("status", status)
-    record = F.col("status") == "record"
-    bound = [
-        F.when(record, cell_value(F.element_at("_cells", F.array_position("_names", F.lit(c)).cast("int")))).alias(c)
-        for c in RAW_COLUMNS
-    ]
-    return j.select("file_name", "line_no", "line", "header_ok", "status", *bound)
+    # Cells bound to columns by the file's header; meaningful for records only
+    # (other lines are told apart by ``status``).
+    bound = [F.get("_vals", F.array_position("_names", F.lit(c)).cast("int") - 1).alias(c) for c in RAW_COLUMNS]
+    return j.select("file_name", "line_no", "line", "header_ok", status.alias("status"), *bound)
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

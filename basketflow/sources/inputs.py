@@ -52,12 +52,28 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[df[c].cast("string").alias(c) for c in schemas.RAW_COLUMNS])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    A log delivered as one large row group scans as one or two tasks, and
+    cleaning is CPU-bound (JSON, regular expressions), so such a scan is
+    redistributed round-robin before any parsing. A scan with at least as
+    many splits as cores - any large input - is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_log(spark, table_path(data_dir, "raw_events"))
+    return spread(read_raw_log(spark, table_path(data_dir, "raw_events")))
 
 
 def incoming_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_declared(spark, table_path(data_dir, "incoming_lines"), schemas.INCOMING_LINES_SCHEMA, "incoming lines")
+    return spread(
+        read_declared(spark, table_path(data_dir, "incoming_lines"), schemas.INCOMING_LINES_SCHEMA, "incoming lines")
+    )
 
 
 def decision_requests(spark: SparkSession, data_dir: str) -> DataFrame:
