@@ -50,15 +50,21 @@ def basket_pairs(baskets: DataFrame, bucket_items: int = BUCKET_ITEMS, carry: st
         F.least("b", "j").alias("c1"),
         F.greatest("b", "j").alias("c2"),
     )
-    left = cells.select(
-        "session_id", "c1", "c2", F.col("item_id").alias("item_1"), F.col("b").alias("b1"),
-        *([F.col(carry).alias(f"{carry}_1")] if carry else []),
-    )
-    right = cells.select(
-        "session_id", "c1", "c2", F.col("item_id").alias("item_2"), F.col("b").alias("b2"),
-        *([F.col(carry).alias(f"{carry}_2")] if carry else []),
+    # Both sides are the same plan, so the shuffle of ``cells`` is computed once and reused.
+    left, right = cells.alias("l"), cells.alias("r")
+    joined = left.join(
+        right,
+        (F.col("l.session_id") == F.col("r.session_id")) & (F.col("l.c1") == F.col("r.c1")) & (F.col("l.c2") == F.col("r.c2")),
+    ).select(
+        F.col("l.session_id").alias("session_id"),
+        F.col("l.c1").alias("c1"),
+        F.col("l.c2").alias("c2"),
+        F.col("l.item_id").alias("item_1"),
+        F.col("l.b").alias("b1"),
+        F.col("r.item_id").alias("item_2"),
+        F.col("r.b").alias("b2"),
+        *([F.col(f"l.{carry}").alias(f"{carry}_1"), F.col(f"r.{carry}").alias(f"{carry}_2")] if carry else []),
     )
-    joined = left.join(right, ["session_id", "c1", "c2"])
     # On the diagonal cell both items come from the same bucket; off it, from
     # the two different buckets (same-bucket pairs belong to the diagonal).
     keep = (F.col("item_1") < F.col("item_2")) & (
