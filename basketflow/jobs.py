@@ -46,7 +46,7 @@ def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw log and store it as Parquet (partitioned by event type)."""
     store = store_for(spark, data_dir)
     store.write(clean_events(spark, data_dir), "clean_logs", partition_by=["event_type"])
-    return store.read("clean_logs").select(*schemas.CLEAN_COLUMNS)
+    return store.read("clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
 def cleaning_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

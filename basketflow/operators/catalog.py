@@ -7,7 +7,7 @@ the shuffle on item_id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -55,20 +55,56 @@ def latest_stock(clean: DataFrame) -> DataFrame:
     return g.select("item_id", "stock_at", "stock")
 
 
+def exact_median(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """Exact median of ``value`` per ``key`` without gathering a key's rows in one task.
+
+    Values are first counted per (key, value) with map-side combining; only
+    the distinct values of a key are then ordered, and the median is read off
+    their running counts (the mean of the two middle values for an even count).
+    """
+    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_c"))
+    ordered = Window.partitionBy(key).orderBy(value)
+    whole = Window.partitionBy(key)
+    ranked = counts.select(
+        key,
+        value,
+        F.sum("_c").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_upto"),
+        F.col("_c"),
+        F.sum("_c").over(whole).alias("_n"),
+    )
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.floor(F.col("_n") / 2) + 1
+
+    def holds(rank):
+        return (F.col("_upto") - F.col("_c") < rank) & (rank <= F.col("_upto"))
+
+    return ranked.groupBy(key).agg(
+        ((F.max(F.when(holds(lo), F.col(value))) + F.max(F.when(holds(hi), F.col(value)))) / 2).alias(f"median_{value}")
+    )
+
+
 def item_price_statistics(clean: DataFrame) -> DataFrame:
     """Count, extremes, mean and exact median of observed prices per item.
 
-    The exact median needs every price of an item in one place; the number
-    of observations per item is bounded by that item's events, and items are
-    spread over tasks by the shuffle on item_id.
+    All parts are partially aggregated before the shuffle on item_id, so a
+    best-selling item does not collect its prices in one task.
     """
     rows = clean.where(F.col("price").isNotNull())
-    return rows.groupBy("item_id").agg(
+    exact = F.col("price").try_cast("decimal(38,10)")
+    stats = rows.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("observations"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg("price").alias("mean_price"),
-        F.median("price").alias("median_price"),
+        # A decimal sum is exact, so the mean does not depend on partitioning;
+        # values beyond its range fall back to the floating-point mean.
+        F.when(
+            F.count(exact) == F.count(F.lit(1)), (F.try_sum(exact) / F.count(F.lit(1))).cast("double")
+        ).alias("_exact_mean"),
+        F.avg("price").alias("_float_mean"),
+    ).withColumn("mean_price", F.coalesce("_exact_mean", "_float_mean"))
+    medians = exact_median(rows, "item_id", "price")
+    return stats.join(medians, "item_id").select(
+        "item_id", "observations", "min_price", "max_price", "mean_price", "median_price"
     )
 
 

@@ -98,20 +98,25 @@ def inspect_raw_log(raw: DataFrame) -> DataFrame:
     """Event-type and category frequencies of the uncleaned log, plus the total.
 
     One scan and one aggregation with grouping sets; NULL values form groups.
+    The total is the sum of the event-type groups, a global aggregate over the
+    small grouped result, so it is present (as 0) even for an empty log.
     """
     df = raw.select("event_type", json_field("product_metadata", "category").alias("category"))
-    g = df.groupingSets([["event_type"], ["category"], []], "event_type", "category").agg(
+    g = df.groupingSets([["event_type"], ["category"]], "event_type", "category").agg(
         F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
     )
     # grouping_id bits: event_type is the high bit, category the low bit.
-    return g.select(
-        F.when(F.col("gid") == 1, F.lit("event_type"))
-        .when(F.col("gid") == 2, F.lit("category"))
-        .otherwise(F.lit("total"))
-        .alias("dimension"),
-        F.when(F.col("gid") == 1, F.col("event_type")).when(F.col("gid") == 2, F.col("category")).alias("value"),
+    groups = g.select(
+        F.when(F.col("gid") == 1, F.lit("event_type")).otherwise(F.lit("category")).alias("dimension"),
+        F.when(F.col("gid") == 1, F.col("event_type")).otherwise(F.col("category")).alias("value"),
         F.col("count"),
     )
+    total = groups.where(F.col("dimension") == "event_type").agg(
+        F.lit("total").alias("dimension"),
+        F.lit(None).cast("string").alias("value"),
+        F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count"),
+    )
+    return groups.unionByName(total)
 
 
 def metadata_field_audit(raw: DataFrame) -> DataFrame:

@@ -31,6 +31,15 @@ def _is(t: str):
     return F.col("event_type") == t
 
 
+def _constant_if_unlearnable(train: DataFrame, rows: DataFrame, key: str, out: str) -> DataFrame | None:
+    """When the training rows hold fewer than two label values no classifier can
+    be fitted; every row then gets the training base rate (0.5 without rows)."""
+    n, classes, rate = train.agg(F.count(F.lit(1)), F.count_distinct("label"), F.avg("label")).first()
+    if classes >= 2:
+        return None
+    return rows.select(key, F.lit(float(rate) if n else 0.5).alias(out))
+
+
 def _daily(clean: DataFrame, key: str) -> DataFrame:
     """Per (key, UTC day): event counts by type and purchase value."""
     return (
@@ -88,6 +97,9 @@ def recovery_conversion_model(outcomes: DataFrame, clean: DataFrame) -> DataFram
     # Iterative training re-reads its input every pass: cut the lineage first.
     feats = feats.withColumn("offer_ix", F.col("offer")).checkpoint()
     train = feats.where(~F.col("is_eval"))
+    fallback = _constant_if_unlearnable(train, feats, "message_id", "p_convert")
+    if fallback is not None:
+        return fallback
     model = pipe.fit(train)
     scored = model.transform(feats)
     return scored.select("message_id", vector_to_array("probability")[1].alias("p_convert"))
@@ -152,7 +164,11 @@ def purchase_propensity(clean: DataFrame) -> DataFrame:
             GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED, maxBins=64),
         ]
     )
-    model = pipe.fit(feats.where(~F.col("is_eval")))
+    train = feats.where(~F.col("is_eval"))
+    fallback = _constant_if_unlearnable(train, feats, "session_id", "p_purchase")
+    if fallback is not None:
+        return fallback
+    model = pipe.fit(train)
     return model.transform(feats).select("session_id", vector_to_array("probability")[1].alias("p_purchase"))
 
 
@@ -224,6 +240,8 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
     users = _dense_ids(inter, "user_id", "u")
     items = _dense_ids(inter, "item_id", "i")
     data = inter.join(users, "user_id").join(items, "item_id").select("u", "i", "strength").checkpoint()
+    if data.isEmpty():
+        return clean.sparkSession.createDataFrame([], "user_id string, rank int, item_id string, score double")
     als = ALS(
         userCol="u", itemCol="i", ratingCol="strength", implicitPrefs=True, rank=rank, maxIter=max_iter,
         regParam=0.05, alpha=1.0, seed=SEED, coldStartStrategy="drop", nonnegative=True,
@@ -260,9 +278,12 @@ def user_segments(scores: DataFrame, k: int = 5, min_share: float = 0.01) -> Dat
     shares = [(F.col(f"c{i}") / F.col("total")).alias(f"s{i}") for i in range(len(vocab))]
     feats = per_user.select("user_id", "total", "top_category", *shares, F.log1p("total").alias("log_total")).checkpoint()
     inputs = [f"s{i}" for i in range(len(vocab))] + ["log_total"]
+    users = feats.count()
+    if users == 0:
+        return feats.select("user_id", F.lit(0).alias("segment"), F.col("total").cast("long").alias("total_score"), "top_category")
     assembled = VectorAssembler(inputCols=inputs, outputCol="raw").transform(feats)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(assembled).transform(assembled)
-    model = KMeans(k=k, seed=SEED, featuresCol="features", predictionCol="segment").fit(scaled)
+    model = KMeans(k=min(k, users), seed=SEED, featuresCol="features", predictionCol="segment").fit(scaled)
     return model.transform(scaled).select(
         "user_id", F.col("segment").cast("int"), F.col("total").cast("long").alias("total_score"), "top_category"
     )

@@ -19,7 +19,7 @@ from basketflow.sources.tables import TableStore
 
 def read_clean(store: TableStore) -> DataFrame:
     """The stored clean event table with its columns in the declared order."""
-    return store.read("clean_logs").select(*schemas.CLEAN_COLUMNS)
+    return store.read("clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
 def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) -> DataFrame:

@@ -97,7 +97,7 @@ def verify_outputs(store: TableStore) -> DataFrame:
             f"cannot verify outputs: stored table(s) {', '.join(missing)} missing under {store.root}; "
             "run the campaign job first"
         )
-    clean = store.read("clean_logs")
+    clean = store.read("clean_logs", schemas.CLEAN_SCHEMA)
     pairs = store.read("item_pairs", required["item_pairs"])
     profiles = store.read("user_profiles", required["user_profiles"], fmt="json")
     campaigns = store.read("campaigns", required["campaigns"])
