@@ -42,18 +42,48 @@ def keep_condition(raw: DataFrame | None = None) -> Column:
     )
 
 
-def _with_stock_text(raw: DataFrame) -> DataFrame:
-    """Extract the stock text once; its parse refers to it several times."""
-    return raw.withColumn("_stock_text", json_field("product_metadata", "stock"))
+def _parsed_object(cell: str, keys: tuple[str, ...]) -> Column:
+    """All wanted keys of a JSON object cell from a single parse (NULL for non-objects)."""
+    schema = ", ".join(f"`{k}` string" for k in keys)
+    return F.when(looks_like_object(cell), F.from_json(F.col(cell), schema))
 
 
-def typed_columns(stock_text: str | None = None) -> list[Column]:
-    """The thirteen clean columns computed from the nine raw ones.
+def _key_repeated(cell: str, key: str) -> Column:
+    """True when the quoted key occurs twice in the cell (a possible duplicate key)."""
+    needle = "'" + '"' + key + '"' + "'"
+    return F.expr(f"locate({needle}, `{cell}`, locate({needle}, `{cell}`) + 1) > 0")
 
-    With ``stock_text`` the stock is parsed from that already-extracted column.
+
+def _field(cell: str, parsed: str, key: str) -> Column:
+    """A key's text from the single parse; when the key may be duplicated, from the
+    first-occurrence lookup instead (a single parse keeps the last occurrence)."""
+    return F.when(_key_repeated(cell, key), json_field(cell, key)).otherwise(F.col(parsed).getField(key))
+
+
+def _keys_of(cell: str) -> tuple[str, ...]:
+    return tuple(k for c, k, _ in METADATA_FIELDS if c == cell)
+
+
+def typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The thirteen clean columns computed from the nine raw ones (plus ``keep`` columns).
+
+    Each JSON cell is parsed once into all its wanted keys in a first
+    projection; the typed columns are computed from it in a second one.
     """
-    stock_src = F.col(stock_text) if stock_text else json_field("product_metadata", "stock")
-    return [
+    staged = df.select(
+        *keep,
+        *RAW_COLUMNS,
+        _parsed_object("user_metadata", _keys_of("user_metadata")).alias("_user"),
+        _parsed_object("product_metadata", _keys_of("product_metadata")).alias("_product"),
+    )
+    texts = staged.select(
+        *keep,
+        *RAW_COLUMNS,
+        *[_field("user_metadata", "_user", k).alias(f"_t_{k}") for k in _keys_of("user_metadata")],
+        *[_field("product_metadata", "_product", k).alias(f"_t_{k}") for k in _keys_of("product_metadata")],
+    )
+    return texts.select(
+        *keep,
         parse_timestamp("timestamp").alias("event_timestamp"),
         F.col("session_id"),
         F.col("user_id"),
@@ -61,13 +91,13 @@ def typed_columns(stock_text: str | None = None) -> list[Column]:
         F.col("product_id").alias("item_id"),
         parse_price("price").alias("price"),
         F.col("referrer"),
-        json_field("user_metadata", "device").alias("device"),
-        json_field("user_metadata", "tier").alias("user_tier"),
-        json_field("user_metadata", "loc").alias("user_location"),
-        json_field("product_metadata", "category").alias("category"),
-        json_field("product_metadata", "brand").alias("brand"),
-        parse_stock(stock_src).alias("stock"),
-    ]
+        F.col("_t_device").alias("device"),
+        F.col("_t_tier").alias("user_tier"),
+        F.col("_t_loc").alias("user_location"),
+        F.col("_t_category").alias("category"),
+        F.col("_t_brand").alias("brand"),
+        parse_stock(F.col("_t_stock")).alias("stock"),
+    )
 
 
 def clean_logs(raw: DataFrame) -> DataFrame:
@@ -76,7 +106,7 @@ def clean_logs(raw: DataFrame) -> DataFrame:
     Repeats are kept and nothing is trimmed or case-folded. The filter runs on
     raw columns before any parsing, so dropped rows are never parsed.
     """
-    return _with_stock_text(raw.where(keep_condition())).select(*typed_columns("_stock_text"))
+    return typed(raw.where(keep_condition()))
 
 
 def reject_reason() -> Column:

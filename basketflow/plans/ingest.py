@@ -46,10 +46,7 @@ QUARANTINE = "incoming_line_quarantine"
 
 def clean_records(records: DataFrame) -> DataFrame:
     """Accepted CSV records cleaned exactly as the raw log is, keeping file and line."""
-    kept = records.where(cleaning.keep_condition()).withColumn(
-        "_stock_text", cleaning.json_field("product_metadata", "stock")
-    )
-    return kept.select("file_name", "line_no", *cleaning.typed_columns("_stock_text"))
+    return cleaning.typed(records.where(cleaning.keep_condition()), keep=("file_name", "line_no"))
 
 
 def appended(store: TableStore) -> DataFrame:
