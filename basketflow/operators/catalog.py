@@ -98,7 +98,7 @@ def item_price_statistics(clean: DataFrame) -> DataFrame:
         # A decimal sum is exact, so the mean does not depend on partitioning;
         # values beyond its range fall back to the floating-point mean.
         F.when(
-            F.count(exact) == F.count(F.lit(1)), (F.try_sum(exact) / F.count(F.lit(1))).cast("double")
+            F.count(exact) == F.count(F.lit(1)), F.try_sum(exact).cast("double") / F.count(F.lit(1))
         ).alias("_exact_mean"),
         F.avg("price").alias("_float_mean"),
     ).withColumn("mean_price", F.coalesce("_exact_mean", "_float_mean"))

@@ -15,7 +15,7 @@ from basketflow.sources.tables import TableStore
 HEADER = ",".join(RAW_COLUMNS)
 
 
-def reference_parse(line):
+def naive_parse(line):
     """Straightforward character-by-character CSV reading, used as the expected behaviour."""
     cells, i, n = [], 0, len(line)
     while True:
@@ -55,7 +55,7 @@ def is_header_cells(cells):
 def expected_outcome(files):
     quarantined, records = set(), {}
     for f, lines in files.items():
-        st, head = reference_parse(lines.get(1, ""))
+        st, head = naive_parse(lines.get(1, ""))
         if not (st == "ok" and is_header_cells(head)):
             quarantined |= {(f, no, "bad_header") for no in lines}
             continue
@@ -63,7 +63,7 @@ def expected_outcome(files):
         for no, line in lines.items():
             if no == 1 or line.strip() == "":
                 continue
-            st, cells = reference_parse(line)
+            st, cells = naive_parse(line)
             if st == "ok" and is_header_cells(cells):
                 continue
             if st == "unclosed_quote":
@@ -106,7 +106,7 @@ def odd_lines(spark):
     return spark.createDataFrame(rows, "file_name string, line_no long, line string")
 
 
-def test_odd_lines_follow_reference(odd_lines):
+def test_odd_lines_follow_naive_parser(odd_lines):
     parsed = incoming.parse_lines(odd_lines)
     got_q = {(r.file_name, r.line_no, r.reason) for r in incoming.quarantine(parsed).collect()}
     got_r = {(r.file_name, r.line_no): r.asDict() for r in incoming.records(parsed).collect()}
@@ -132,7 +132,7 @@ def test_file_report_laws(odd_lines):
         assert r.kept <= r.parsed
 
 
-def test_delivered_files_match_reference(spark, sf_mid):
+def test_delivered_files_match_naive_parser(spark, sf_mid):
     con = duckdb.connect()
     rows = con.sql(f"SELECT DISTINCT file_name, line_no, line FROM '{sf_mid}/incoming_lines.parquet'").fetchall()
     files = collections.defaultdict(dict)
