@@ -51,7 +51,7 @@ def connected_components(pairs: DataFrame, min_count: int = 2, max_rounds: int =
 
 
 def item_rank(
-    pairs: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000, block: int = 8
+    pairs: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 1000, block: int = 16
 ) -> DataFrame:
     """Weighted PageRank of items on the undirected co-purchase graph.
 

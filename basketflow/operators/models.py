@@ -224,10 +224,21 @@ def offer_uplift_choice(clean: DataFrame, outcomes: DataFrame, max_offers: int =
 # -- collaborative filtering ----------------------------------------------------
 
 def _dense_ids(keys: DataFrame, col: str, out: str) -> DataFrame:
-    """Dense integer ids for distinct keys (distributed zipWithIndex, no single-partition window)."""
-    distinct = keys.select(col).distinct()
-    schema = T.StructType([T.StructField(col, T.StringType()), T.StructField(out, T.LongType())])
-    return distinct.rdd.zipWithIndex().map(lambda r: (r[0][0], r[1])).toDF(schema).withColumn(out, F.col(out).cast("int"))
+    """Dense integer ids 0..n-1 for the distinct keys, computed on executors.
+
+    Keys are numbered within each partition of the distinct set; each
+    partition's offset is the running total of the partition sizes, a table
+    with one row per partition.
+    """
+    distinct = keys.select(col).distinct().withColumn("_pid", F.spark_partition_id())
+    numbered = distinct.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(col)))
+    sizes = distinct.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_pid", (F.sum("_size").over(Window.orderBy("_pid")) - F.col("_size")).alias("_offset")
+    )
+    return numbered.join(F.broadcast(offsets), "_pid").select(
+        col, (F.col("_offset") + F.col("_rn") - 1).cast("int").alias(out)
+    )
 
 
 def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:
