@@ -11,7 +11,6 @@ lineage that produced it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketflow import schemas
 from basketflow.operators import affinity, baskets, carts, catalog, cleaning, reports

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.scoring import campaign_label, favourite_names, is_favourite
 from basketflow.operators.affinity import profile_names
-from basketflow.operators.catalog import earliest
 from basketflow.schemas import PRODUCT_NOT_FOUND, PROFILE_NOT_FOUND
 
 CART_KEYS = ("user_id", "session_id", "item_id")

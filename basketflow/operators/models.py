@@ -18,7 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketflow.functions.scoring import event_weight
 from basketflow.operators.carts import abandoned_carts
