@@ -99,3 +99,15 @@ def test_rules_are_consistent(spark, sf_small):
     assert len(rules) == 2 * pairs
     assert all(0 < r.support <= 1 and 0 < r.confidence <= 1 and r.lift > 0 for r in rules)
     assert graph.CHECKPOINT_EVERY >= 1
+
+
+def test_large_basket_is_split_and_exact(spark):
+    # Made-up baskets: one bot-like session with 300 items plus small sessions sharing some of them.
+    rows = [("BOT", f"ITEM_{i}") for i in range(300)]
+    rows += [(f"S{j}", f"ITEM_{(j * 7 + d) % 320}") for j in range(40) for d in range(4)]
+    df = spark.createDataFrame(rows, "session_id string, item_id string").distinct()
+    bsk = defaultdict(set)
+    for s, i in rows:
+        bsk[s].add(i)
+    got = baskets.basket_pairs(df, bucket_items=16).groupBy("item_1", "item_2").count().collect()
+    assert {(r.item_1, r.item_2): r["count"] for r in got} == brute_pairs(bsk)
