@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tempfile
 import time
 import uuid
 from collections.abc import Sequence
@@ -34,10 +35,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder: the session's ``spark.checkpoint.dir``.
 
     Also makes it the SparkContext's checkpoint folder when the context has
-    none, so that ``DataFrame.checkpoint()`` works in the same place.
+    none, so that ``DataFrame.checkpoint()`` works in the same place. A session
+    on one machine may leave the setting out and gets a new temporary folder.
     """
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        d = tempfile.mkdtemp(prefix="basketflow-")
+        spark.conf.set("spark.checkpoint.dir", d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; stored tables need a shared folder")
     if sc.getCheckpointDir() is None:
