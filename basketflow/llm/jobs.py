@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketflow.llm import corpus, mixing, pieces, quality_neighbours, quality_rules, secrets, token_counts
+from basketflow.llm import corpus, language_model, mixing, near_duplicates, pieces, quality_neighbours, quality_rules, secrets, token_counts, vector_search
 
 
-def _tokenizer(name: str, folder: str | None) -> str:
+def tokenizer_file(name: str, folder: str | None) -> str:
     """A tokenizer file in the given folder, or else in the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -19,6 +20,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_neighbours.classify(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner products, for every fiftieth vector."""
+    return vector_search.top_products(corpus.embeddings(spark, data_dir), F.col("vec_id") % 50 == 0)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and other secrets."""
     return secrets.secret_report(corpus.documents(spark, data_dir))
@@ -26,7 +32,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Size in bytes and byte-level BPE tokens of every document, and whether it is longer than 1024 tokens."""
-    return token_counts.token_counts(corpus.documents(spark, data_dir), _tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    return token_counts.token_counts(corpus.documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +40,11 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.quality_rules(corpus.documents(spark, data_dir))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of the corpus."""
+    return language_model.score_documents(corpus.documents(spark, data_dir))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into a mix of the sources by weight."""
     return mixing.mix_sources(corpus.documents(spark, data_dir))
@@ -41,4 +52,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, decoded again: their number and digests of both."""
-    return pieces.round_trip(corpus.documents(spark, data_dir), _tokenizer("piece_bpe_32k.model", tokenizer_dir))
+    return pieces.round_trip(corpus.documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_groups(corpus.documents(spark, data_dir))

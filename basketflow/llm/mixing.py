@@ -73,3 +73,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     taken = sum(F.least(F.col("size"), F.greatest(F.lit(0), F.floor("target") - (k * F.col("source_size") + F.col("end") - F.col("size")))) for k in range(max_passes))
     finish = F.when(F.col("target") > 0, F.col("end") / F.col("target")).otherwise(0.0)
     return served.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish_time")).orderBy("finish_time", "doc_id")
+
+
+def serve_mix(docs: DataFrame, **options) -> DataFrame:
+    """The documents of the mix with all their columns; one that is read twice comes twice.
+
+    The last document that a source gives comes whole if at least half of it is
+    taken, and else not at all. Repeated rows, and documents without an id, are
+    served alike.
+    """
+    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
+    served = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("served_id")).agg(F.max(copies).alias("served_copies")).where("served_copies > 0")
+    joined = docs.join(served, F.expr("doc_id <=> served_id")).withColumn("served_id", F.explode(F.sequence(F.lit(1), "served_copies")))
+    return joined.select(*[docs[c] for c in docs.columns])

@@ -201,16 +201,18 @@ def _ship(docs: DataFrame, model_path: str):
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id and ids (array of int) of every document; no begin or end ids, no sampling."""
-    return docs.select("doc_id", "text").mapInArrow(partial(_encode_batches, _ship(docs, model_path)), "doc_id long, ids array<int>")
+    """doc_id, ids (array of int) and lossless (they decode to the text) of every document; no begin or end ids, no sampling."""
+    return docs.select("doc_id", "text").mapInArrow(partial(_encode_batches, _ship(docs, model_path)), "doc_id long, ids array<int>, lossless boolean")
 
 
 def _encode_batches(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in ta.text_chunks(batch.column(1), CHUNK_BYTES):
-            ids, bounds = encode_chunk(load_model(model.value), chunk)
-            arrays = [batch.column(0).slice(chunk.first, len(chunk)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))]
-            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "ids"])
+            own, text = load_model(model.value), chunk.data.tobytes()
+            ids, bounds = encode_chunk(own, chunk)
+            lossless = [decode_ids(own, ids[bounds[i] : bounds[i + 1]]).encode() == text[chunk.bounds[i] : chunk.bounds[i + 1] - 1] for i in range(len(chunk))]
+            arrays = [batch.column(0).slice(chunk.first, len(chunk)), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())), pa.array(lossless)]
+            yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "ids", "lossless"])
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

@@ -157,3 +157,16 @@ def classify(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -
     """doc_id, held_out, score and predicted (1 from keep_from on) of every document."""
     scores = quality_scores(docs, train(docs, labels))
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= keep_from).cast("int").alias("predicted"))
+
+
+def drop_low_quality(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The documents, with all their columns, that score at least keep_from."""
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
+    return docs.mapInArrow(partial(_keep_batches, model, keep_from), docs.schema)
+
+
+def _keep_batches(model, keep_from: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for chunk in ta.text_chunks(batch.column("text")):
+            scores = np.concatenate([model.value.score(block) for block in term_counts(chunk)])
+            yield batch.slice(chunk.first, len(chunk)).filter(pa.array(scores >= keep_from))

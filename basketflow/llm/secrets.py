@@ -250,3 +250,26 @@ def secret_report(docs: DataFrame) -> DataFrame:
 
     rules = F.filter("spans", lambda x: x["kind"] != KINDS[3])
     return found.select("doc_id", *map(count, KINDS[:3]), F.sha2(listed(rules), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
+    """The documents with all their columns and `mark` in place of every secret; n_chars, if there is one, is brought up to date."""
+    clean = docs.mapInArrow(partial(_redact_batches, train(docs), mark), docs.schema)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+
+
+def _redact_batches(network: Network | None, mark: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.schema.get_field_index("text")
+        for chunk in ta.text_chunks(batch.column(column)):
+            part = batch.slice(chunk.first, len(chunk))
+            rows, _ = chunk_secrets(chunk, network)
+            texts = part.column(column).to_pylist() if len(rows) else []
+            for doc in np.unique(rows[:, 0]).tolist():
+                text, out, done = texts[doc], [], 0
+                for start, end in rows[rows[:, 0] == doc][:, 2:].tolist():
+                    if start >= done:
+                        out += [text[done:start], mark]
+                    done = max(done, end)
+                texts[doc] = "".join([*out, text[done:]])
+            yield part.set_column(column, batch.schema.field(column), pa.array(texts, batch.schema.field(column).type)) if len(rows) else part
