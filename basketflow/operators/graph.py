@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
     a = edges.select(F.col("item_1").alias("src"), F.col("item_2").alias("dst"), "pair_count")
@@ -22,32 +20,42 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return a.unionByName(b)
 
 
-def connected_components(pairs: DataFrame, min_count: int = 2, max_rounds: int = 1000) -> DataFrame:
-    """Label every item with an edge by the smallest item id of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """node and label, the smallest node of its connected component, for every node of the edges (src, dst).
 
-    Edges are pairs with pair_count >= min_count. Min-label propagation: in
-    each round every node takes the smallest label among itself and its
-    neighbours; it stops when no label changes.
+    Alternates two steps on edges that point from a node to a smaller one:
+    every node hands its larger neighbours, then its smaller ones, to the
+    smallest it knows. Paths shrink to stars in a number of rounds that grows
+    with the logarithm of their length. Each step is a grouped minimum and a
+    join, both of which split a node with very many neighbours.
     """
-    edges = _undirected(pairs.where(F.col("pair_count") >= min_count)).select("src", "dst")
-    edges = edges.checkpoint()
-    labels = edges.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("label")).withColumnRenamed(
-        "src", "item_id"
-    )
-    for i in range(max_rounds):
-        incoming = edges.join(labels.withColumnRenamed("item_id", "src"), "src").groupBy("dst").agg(
-            F.min("label").alias("nl")
-        )
-        updated = labels.join(incoming.withColumnRenamed("dst", "item_id"), "item_id", "left").select(
-            "item_id", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("ch")
-        )
-        updated = updated.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.where(F.col("ch")).limit(1).count()
-        labels = updated.select("item_id", "label")
-        if changed == 0:
+    ordered = edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    seen = None
+    while True:
+        both = ordered.unionByName(ordered.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        joined = large.join(smallest, "u")
+        small = joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(smallest.withColumnRenamed("m", "v"))
+        ordered = small.distinct().checkpoint()
+        state = ordered.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == seen:
             break
+        seen = state
+    roots = ordered.select(F.col("v").alias("node"), F.col("v").alias("label")).distinct()
+    return ordered.select(F.col("u").alias("node"), F.col("v").alias("label")).unionByName(roots)
+
+
+def connected_components(pairs: DataFrame, min_count: int = 2) -> DataFrame:
+    """Label every item with an edge by the smallest item id of its component, and give the component's size.
+
+    Edges are pairs with pair_count >= min_count.
+    """
+    edges = pairs.where(F.col("pair_count") >= min_count).select(F.col("item_1").alias("src"), F.col("item_2").alias("dst"))
+    labels = component_labels(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("item_id", F.col("label").alias("component_id"), "component_size")
+    return labels.join(sizes, "label").select(F.col("node").alias("item_id"), F.col("label").alias("component_id"), "component_size")
 
 
 def item_rank(
