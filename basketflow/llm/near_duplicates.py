@@ -164,10 +164,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = spark.read.parquet(store.write(docs.select("doc_id", "text").mapInArrow(_sign_batches, SIGNATURE), "signatures"))
     content = ["content_1", "content_2"]
     texts = signed.where("content_1 IS NOT NULL AND doc_id IS NOT NULL")
-    different = texts.groupBy(*content).agg(F.min("doc_id").alias("doc")).checkpoint()
-
-    banded = texts.select("doc_id", *content, "bands").join(different, (F.col("doc_id") == F.col("doc")) & (texts["content_1"] == different["content_1"]) & (texts["content_2"] == different["content_2"]))
-    banded = banded.select("doc", F.explode("bands").alias("bucket")).distinct().checkpoint()
+    # Copies have the same bands, so any of them will do.
+    different = texts.groupBy(*content).agg(F.min("doc_id").alias("doc"), F.first("bands").alias("bands")).checkpoint()
+    banded = different.select("doc", F.explode("bands").alias("bucket"))
     # Buckets of other bands with the same members would only repeat the work.
     buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("members")).where("n > 1")
     buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
