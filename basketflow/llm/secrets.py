@@ -9,8 +9,9 @@ The network is trained on rule findings of a bounded sample of documents
 (positives, half of them with the telling name before them blanked out, so
 that it learns the values too) against the other strings of that sample. Its
 scores are calibrated on held-out strings, and the threshold is the strictest
-one that still recalls the wanted share of held-out findings. With too few
-findings nothing is added to those of the rules.
+one that still recalls the wanted share of held-out findings, but never one that
+would add unlikely ones. With too few findings nothing is added to those of the
+rules.
 
 A null text counts as an empty one and has no findings. Repeated rows are
 searched separately; columns other than doc_id and text are ignored.
@@ -139,11 +140,11 @@ class Network:
     def probability(self, rows: np.ndarray) -> np.ndarray:
         return _sigmoid(self.scale[0] * self.odds(rows) + self.scale[1])
 
-    def learn(self, rows: np.ndarray, wanted: np.ndarray, rounds: int = 12, rate: float = 0.05, seed: int = 5) -> None:
+    def learn(self, rows: np.ndarray, wanted: np.ndarray, steps: int = 3000, rate: float = 0.1, seed: int = 5) -> None:
         """Stochastic gradient descent on the logistic loss, both labels with equal weight."""
         rng = np.random.default_rng(seed)
         weight = np.where(wanted > 0, 0.5 / max(wanted.mean(), 1e-9), 0.5 / max(1 - wanted.mean(), 1e-9))
-        for _ in range(rounds):
+        for _ in range(1 + steps * 64 // len(rows)):
             for batch in np.array_split(rng.permutation(len(rows)), len(rows) // 64 + 1):
                 pooled, place = self.answers(rows[batch])
                 error = (_sigmoid(pooled @ self.mix[:-1] + self.mix[-1]) - wanted[batch]) * weight[batch] / len(batch)
