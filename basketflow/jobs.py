@@ -10,6 +10,8 @@ lineage that produced it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketflow import schemas
@@ -22,6 +24,11 @@ def store_for(spark: SparkSession, data_dir: str) -> TableStore:
     return TableStore(spark, workspace(spark, data_dir))
 
 
+def campaign_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """Where the campaign run keeps its outputs; no other job writes there."""
+    return TableStore(spark, f"{workspace(spark, data_dir)}/campaign_run")
+
+
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean event table of ``data_dir`` as a lazy plan (no write)."""
     return cleaning.clean_logs(inputs.raw_events(spark, data_dir))
@@ -44,7 +51,7 @@ def _pairs(spark, data_dir):
 def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw log and store it as Parquet (partitioned by event type)."""
     store = store_for(spark, data_dir)
-    store.write(clean_events(spark, data_dir), "clean_logs", partition_by=["event_type"])
+    store.write(cleaning.sized(clean_events(spark, data_dir)), "clean_logs", partition_by=["event_type"])
     return store.read("clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
@@ -181,14 +188,14 @@ def abandoned_carts(spark, data_dir):
 
 
 def _campaigns(spark, data_dir):
-    clean = clean_events(spark, data_dir)
+    clean = clean_logs(spark, data_dir)  # parsed once, read by each part
     return carts.assign_campaigns(carts.abandoned_carts(clean), affinity.user_profiles(clean))
 
 
 def assign_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label abandoned carts and store the campaign table as Parquet.
 
-    The per-type counts are the ``campaign_counts`` job over the stored table.
+    The per-type counts are the ``campaign_counts`` job, which reads that table.
     """
     store = store_for(spark, data_dir)
     store.write(_campaigns(spark, data_dir), "campaigns")
@@ -196,7 +203,7 @@ def assign_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_counts(spark, data_dir):
-    return reports.campaign_counts(_campaigns(spark, data_dir))
+    return reports.campaign_counts(assign_campaigns(spark, data_dir))
 
 
 def capped_campaign_batch(spark, data_dir):
@@ -205,7 +212,7 @@ def capped_campaign_batch(spark, data_dir):
 
 
 def recommend_campaign(spark, data_dir):
-    clean = clean_events(spark, data_dir)
+    clean = clean_logs(spark, data_dir)
     return carts.recommend(
         inputs.decision_requests(spark, data_dir), affinity.user_profiles(clean), catalog.product_catalog(clean)
     )
@@ -216,7 +223,7 @@ def request_decision_counts(spark, data_dir):
 
 
 def campaign_vs_catalog_disagreement(spark, data_dir):
-    clean = clean_events(spark, data_dir)
+    clean = clean_logs(spark, data_dir)
     profiles = affinity.user_profiles(clean)
     campaigns = carts.assign_campaigns(carts.abandoned_carts(clean), profiles)
     return carts.campaign_vs_catalog(campaigns, profiles, catalog.product_catalog(clean))
@@ -254,7 +261,7 @@ def category_revenue(spark, data_dir):
 
 
 def user_activity_summary(spark, data_dir):
-    return reports.user_activity_summary(clean_events(spark, data_dir))
+    return reports.user_activity_summary(clean_logs(spark, data_dir))
 
 
 def multi_user_sessions(spark, data_dir):
@@ -266,7 +273,7 @@ def device_tier_breakdown(spark, data_dir):
 
 
 def referrer_conversion(spark, data_dir):
-    return reports.referrer_conversion(clean_events(spark, data_dir))
+    return reports.referrer_conversion(clean_logs(spark, data_dir))
 
 
 def repeat_purchases(spark, data_dir):
@@ -283,7 +290,7 @@ def end_to_end_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole campaign flow over the raw log and return the stored campaigns."""
     from basketflow.plans.campaign_run import run_campaign
 
-    return run_campaign(store_for(spark, data_dir), inputs.raw_events(spark, data_dir))
+    return run_campaign(campaign_store(spark, data_dir), inputs.raw_events(spark, data_dir))
 
 
 def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +316,7 @@ def verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketflow.plans.campaign_run import run_campaign
     from basketflow.plans.serving import verify_outputs as verify
 
-    store = store_for(spark, data_dir)
+    store = campaign_store(spark, data_dir)
     if not all(store.exists(n) for n in ("clean_logs", "item_pairs", "user_profiles", "campaigns")):
         run_campaign(store, inputs.raw_events(spark, data_dir))
     return verify(store)
@@ -321,10 +328,11 @@ def batched_serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = store_for(spark, data_dir)
     publish_serving(spark, data_dir)
-    folder = f"{store.root}/documents"
-    local = folder.split("file:", 1)[-1]
+    # A folder of its own for each export: what an earlier one left is never mixed in.
+    folder = f"{store.root}/documents/{uuid.uuid4().hex}"
     tables = {name: read_serving(store, name) for name in ("user_profiles", "item_pairs", "product_catalog")}
-    return export_batched(spark, tables, JsonFolderStore(local), 1000)
+    store.write(export_batched(spark, tables, JsonFolderStore(folder), 1000), "export_counts")  # exports once, here
+    return store.read("export_counts")
 
 
 # -- delivered files ---------------------------------------------------------
@@ -497,7 +505,7 @@ def streaming_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts per type, each hour emitted once closed by a 3-hour lateness allowance."""
+    """Hourly counts per type, each hour emitted once closed by a 72-hour lateness allowance."""
     from basketflow.streaming import queries as sq
 
     store = _stream_run(spark, data_dir, "hourly_counts", sq.start_hourly_counts)

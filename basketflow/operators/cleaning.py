@@ -100,6 +100,15 @@ def typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def sized(clean: DataFrame) -> DataFrame:
+    """Clean events dealt by event type into partitions of the session's advisory size.
+
+    Written by event type, they make few files of a good size instead of three
+    small ones per task; the large types are split over many partitions.
+    """
+    return clean.hint("rebalance", "event_type")
+
+
 def clean_logs(raw: DataFrame) -> DataFrame:
     """Typed, flattened events; rows without keys or with unknown types dropped.
 

@@ -106,7 +106,7 @@ def recovery_conversion_model(outcomes: DataFrame, clean: DataFrame) -> DataFram
 
 # -- purchase propensity ------------------------------------------------------------
 
-PROPENSITY_SPLIT = "2025-10-25 00:00:00"
+PROPENSITY_SPLIT = "2025-10-25T00:00:00Z"
 
 
 # Named traffic sources; any other referrer is a URL or unknown text.
@@ -136,9 +136,9 @@ def session_features(clean: DataFrame) -> DataFrame:
         F.coalesce(F.max(ts).cast("double") - F.min(ts).cast("double"), F.lit(0.0)).alias("duration"),
         F.coalesce(F.hour(F.min(ts)), F.lit(-1)).cast("double").alias("start_hour"),
         F.count_distinct("user_id").alias("users"),
-        F.mode("device").alias("device"),
-        F.mode("user_tier").alias("tier"),
-        F.mode(_referrer_kind()).alias("referrer"),
+        F.mode("device", deterministic=True).alias("device"),
+        F.mode("user_tier", deterministic=True).alias("tier"),
+        F.mode(_referrer_kind(), deterministic=True).alias("referrer"),
     )
     label = clean.groupBy("session_id").agg(
         F.max(_is("purchase").cast("double")).alias("label"), F.min(ts).alias("started_at")
@@ -173,50 +173,43 @@ def purchase_propensity(clean: DataFrame) -> DataFrame:
 
 # -- offer choice ---------------------------------------------------------------------
 
-def offer_rates(outcomes: DataFrame, prior_weight: float = 20.0) -> DataFrame:
-    """Recovery rate per offered discount, shrunk towards the overall rate for small groups."""
-    msgs = outcomes.dropDuplicates(["message_id"])
-    overall = msgs.select(F.avg(F.col("converted").cast("double"))).scalar()
-    g = msgs.groupBy("offer_pct").agg(F.count(F.lit(1)).alias("n"), F.sum("converted").alias("k"))
-    return g.select(
-        "offer_pct", "n", ((F.col("k") + F.lit(prior_weight) * overall) / (F.col("n") + F.lit(prior_weight))).alias("rate")
-    )
-
+def offer_uplift_choice(clean: DataFrame, outcomes: DataFrame, prior_weight: float = 20.0) -> DataFrame:
+    """Per abandoned cart, the offer with the highest expected value: recovery rate * (1 - offer / 100) * price.
 
-def offer_uplift_choice(clean: DataFrame, outcomes: DataFrame, max_offers: int = 100) -> DataFrame:
-    """Per abandoned cart, the offer maximising rate(offer) * price * (1 - offer / 100).
-
-    The offer levels are the test's arms, a handful of values; they are
-    brought to the driver (checked against ``max_offers``) and compiled into
-    one expression, so the carts are scored in a single projection.
+    The rate is that of the cart's category for the offer in the randomised
+    test. With few messages it is drawn towards the offer's rate over all
+    categories, and that towards the overall rate. A cart without a positive
+    price gets an offer too, but no expected value.
     """
-    arms = offer_rates(outcomes).where(F.col("offer_pct").isNotNull()).orderBy("offer_pct").limit(max_offers + 1).collect()
-    if len(arms) > max_offers:
-        raise ValueError(f"more than {max_offers} offer levels; not an offer test")
-    carts = abandoned_carts(clean).where(F.col("cart_price").isNotNull() & (F.col("cart_price") > 0))
-    options = [
-        F.struct(
-            (F.lit(float(a["rate"])) * F.col("cart_price") * F.lit(1.0 - a["offer_pct"] / 100.0)).alias("expected_value"),
-            F.lit(-int(a["offer_pct"])).alias("neg_offer"),
-            F.lit(int(a["offer_pct"])).alias("offer_pct"),
-            F.lit(float(a["rate"])).alias("recovery_rate"),
+    known = clean.where(_is("cart")).groupBy("user_id", "session_id", "item_id").agg(F.min("category").alias("category"))
+    msgs = outcomes.where(F.col("offer_pct").isNotNull()).dropDuplicates(["message_id"])
+    msgs = msgs.join(known, ["user_id", "session_id", "item_id"], "left").groupBy("category", "offer_pct").agg(
+        F.sum("converted").alias("won"), F.count(F.lit(1)).alias("sent")
+    ).checkpoint()
+    overall = msgs.select(F.sum("won") / F.sum("sent")).scalar()
+    offers = msgs.groupBy("offer_pct").agg(
+        ((F.sum("won") + prior_weight * overall) / (F.sum("sent") + prior_weight)).alias("rate")
+    )
+    offers = offers.agg(F.collect_list(F.struct("offer_pct", "rate"))).scalar()  # the arms of the test
+    own = msgs.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.map_from_entries(F.collect_list(F.struct("offer_pct", F.struct("won", "sent")))).alias("own")
+    )
+
+    def option(offer):
+        seen = F.coalesce(F.col("own"), F.create_map().cast("map<int,struct<won:bigint,sent:bigint>>"))[offer["offer_pct"]]
+        won, sent = (F.coalesce(seen[c], F.lit(0)) for c in ("won", "sent"))
+        rate = (won + prior_weight * offer["rate"]) / (sent + prior_weight)
+        return F.struct(
+            (rate * (1 - offer["offer_pct"] / 100)).alias("value"), (-offer["offer_pct"]).alias("smaller_first"),
+            offer["offer_pct"].alias("offer_pct"), rate.alias("rate"),
         )
-        for a in arms
-    ]
-    if not options:
-        return carts.select("user_id", "session_id", "item_id", "cart_price").withColumn("offer_pct", F.lit(None).cast("int"))
-    best = F.greatest(*options) if len(options) > 1 else options[0]
+
+    carts = abandoned_carts(clean).join(own, "category", "left").withColumn("offers", offers)
+    carts = carts.withColumn("best", F.array_max(F.transform("offers", option)))
     return carts.select(
-        "user_id", "session_id", "item_id", "category", "cart_price", best.alias("best")
-    ).select(
-        "user_id",
-        "session_id",
-        "item_id",
-        "category",
-        "cart_price",
-        F.col("best.offer_pct").alias("offer_pct"),
-        F.col("best.recovery_rate").alias("recovery_rate"),
-        F.col("best.expected_value").alias("expected_value"),
+        "user_id", "session_id", "item_id", "category", "cart_price",
+        F.col("best.offer_pct").cast("int").alias("offer_pct"), F.col("best.rate").alias("recovery_rate"),
+        F.when(F.col("cart_price") > 0, F.col("best.value") * F.col("cart_price")).alias("expected_value"),
     )
 
 
@@ -247,8 +240,9 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
     (user, item); items the user already purchased are not recommended.
     """
     inter = clean.groupBy("user_id", "item_id").agg(F.sum(event_weight("event_type")).cast("float").alias("strength"))
-    users = _dense_ids(inter, "user_id", "u")
-    items = _dense_ids(inter, "item_id", "i")
+    # Stored once: numbering again after training could give other numbers.
+    users = _dense_ids(inter, "user_id", "u").checkpoint()
+    items = _dense_ids(inter, "item_id", "i").checkpoint()
     data = inter.join(users, "user_id").join(items, "item_id").select("u", "i", "strength").checkpoint()
     if data.isEmpty():
         return clean.sparkSession.createDataFrame([], "user_id string, rank int, item_id string, score double")
@@ -258,7 +252,9 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
     )
     model = als.fit(data)
     bought = clean.where(_is("purchase")).select("user_id", "item_id").distinct()
-    recs = model.recommendForAllUsers(k + 20).select("u", F.explode("recommendations").alias("r"))
+    # So many that k are left for the user who bought most.
+    most = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    recs = model.recommendForAllUsers(k + most).select("u", F.explode("recommendations").alias("r"))
     recs = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
     named = recs.join(users, "u").join(items, "i").join(bought, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
@@ -271,23 +267,21 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
 
 # -- segments ----------------------------------------------------------------------------
 
-def user_segments(scores: DataFrame, k: int = 5, min_share: float = 0.01) -> DataFrame:
-    """K-means segments of users by the share of their interest score per category.
+def user_segments(scores: DataFrame, k: int = 5, slots: int = 64) -> DataFrame:
+    """K-means segments of users by the share of their interest score per category and their total score.
 
-    The category vocabulary is the categories holding at least ``min_share``
-    of all score (a handful), gathered on the driver; the rest pool as "other".
+    Every category counts, however rare: it is hashed to one of `slots`
+    shares, so that the features stay few whatever the log holds.
     """
-    total = scores.groupBy("category").agg(F.sum("score").alias("s"))
-    grand = scores.select(F.sum("score")).first()[0] or 0
-    vocab = [r["category"] for r in total.where(F.col("s") >= F.lit(min_share * grand)).orderBy("category").limit(64).collect()]
+    slot = F.pmod(F.xxhash64("category"), F.lit(slots))
     per_user = scores.groupBy("user_id").agg(
         F.sum("score").alias("total"),
-        *[F.sum(F.when(F.col("category") == c, F.col("score")).otherwise(0)).alias(f"c{i}") for i, c in enumerate(vocab)],
+        *[F.sum(F.when(slot == i, F.col("score")).otherwise(0)).alias(f"c{i}") for i in range(slots)],
         F.max_by("category", F.struct("score", F.col("category"))).alias("top_category"),
     )
-    shares = [(F.col(f"c{i}") / F.col("total")).alias(f"s{i}") for i in range(len(vocab))]
+    shares = [(F.col(f"c{i}") / F.col("total")).alias(f"s{i}") for i in range(slots)]
     feats = per_user.select("user_id", "total", "top_category", *shares, F.log1p("total").alias("log_total")).checkpoint()
-    inputs = [f"s{i}" for i in range(len(vocab))] + ["log_total"]
+    inputs = [f"s{i}" for i in range(slots)] + ["log_total"]
     users = feats.count()
     if users == 0:
         return feats.select("user_id", F.lit(0).alias("segment"), F.col("total").cast("long").alias("total_score"), "top_category")

@@ -28,7 +28,7 @@ def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) ->
     ``raw`` is the nine-column raw log (already checked by name). Returns the
     stored campaign table.
     """
-    store.write(cleaning.clean_logs(raw), "clean_logs", partition_by=["event_type"])
+    store.write(cleaning.sized(cleaning.clean_logs(raw)), "clean_logs", partition_by=["event_type"])
     clean = read_clean(store)
 
     store.write(baskets.item_pairs(clean), "item_pairs")

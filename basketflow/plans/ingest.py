@@ -1,11 +1,11 @@
 """Ingest of delivered CSV files and key-wise refresh of profiles and catalog.
 
-Each ingest run parses the delivered lines, skips files whose records were
-already appended, and appends the new files' cleaned records to the clean
-event table as one committed batch (see :class:`TableStore.append_batch`).
-A run stopped part-way leaves an uncommitted batch that readers ignore; the
-rerun processes the same files again, so nothing is lost or doubled.
-Single writer per table is assumed.
+Each ingest run first commits the names of the new files as a batch, then
+appends their bad lines to the quarantine and their cleaned records to the
+clean event table under the same batch name (see
+:class:`TableStore.append_batch`). A run stopped part-way leaves a batch whose
+files are known; the next run completes it and writes only what is missing, so
+nothing is lost or doubled. Single writer per table is assumed.
 
 Profiles and catalog are refreshed by key: only the users (items) that occur
 in appended records are recomputed, over all events, and the stored table
@@ -31,6 +31,7 @@ INGESTED_SCHEMA = T.StructType(
     [T.StructField("file_name", T.StringType(), True), T.StructField("line_no", T.LongType(), True)]
     + schemas.CLEAN_SCHEMA.fields
 )
+FILES_SCHEMA = T.StructType([T.StructField("file_name", T.StringType(), True)])
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType(), True),
@@ -42,6 +43,7 @@ QUARANTINE_SCHEMA = T.StructType(
 
 APPENDED = "clean_logs_appended"
 QUARANTINE = "incoming_line_quarantine"
+FILES = "ingested_files"
 
 
 def clean_records(records: DataFrame) -> DataFrame:
@@ -55,17 +57,24 @@ def appended(store: TableStore) -> DataFrame:
 
 
 def ingest(store: TableStore, lines: DataFrame) -> DataFrame:
-    """Append the cleaned records of files not yet appended; quarantine their bad lines.
+    """Append the cleaned records of files not yet taken in; quarantine their bad lines.
 
     Returns every appended record of the table, this run's and earlier ones.
     """
-    done = appended(store).select("file_name").distinct()
-    # Parsed once for both outputs; lost cached blocks are recomputed from the lines.
-    fresh = incoming.parse_lines(lines.join(done, "file_name", "left_anti")).persist()
-    batch = uuid.uuid4().hex
-    store.append_batch(incoming.quarantine(fresh), QUARANTINE, batch)
-    store.append_batch(clean_records(incoming.records(fresh)), APPENDED, batch)
-    fresh.unpersist()
+    known = store.read_batches(FILES, FILES_SCHEMA)
+    new = lines.select("file_name").distinct().join(known, "file_name", "left_anti")
+    if not new.isEmpty():
+        store.append_batch(new, FILES, uuid.uuid4().hex)
+    finished = store.batch_paths(APPENDED)
+    for batch, path in store.batch_paths(FILES).items():
+        if batch in finished:
+            continue
+        files = store.spark.read.schema(FILES_SCHEMA).parquet(path)
+        # Parsed once for both outputs; lost cached blocks are recomputed from the lines.
+        fresh = incoming.parse_lines(lines.join(files, "file_name", "left_semi")).persist()
+        store.append_batch(incoming.quarantine(fresh), QUARANTINE, batch)
+        store.append_batch(clean_records(incoming.records(fresh)), APPENDED, batch)
+        fresh.unpersist()
     return appended(store)
 
 

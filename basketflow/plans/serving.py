@@ -215,21 +215,21 @@ class JsonFolderStore:
 
     class _Writer:
         def __init__(self, folder: str, table: str):
-            import os
+            from pyarrow import fs
 
-            self.dir = os.path.join(folder, table)
-            os.makedirs(self.dir, exist_ok=True)
+            self.files, path = fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
+            self.dir = f"{path}/{table}"
+            self.files.create_dir(self.dir, recursive=True)
 
         def write_batch(self, documents: list[dict], batch_id: str) -> None:
             import json
-            import os
             import uuid
 
-            tmp = os.path.join(self.dir, f".{batch_id}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "w", encoding="utf-8") as fh:
+            tmp = f"{self.dir}/.{batch_id}.{uuid.uuid4().hex}.tmp"
+            with self.files.open_output_stream(tmp) as out:
                 for d in documents:
-                    fh.write(json.dumps(d, default=str, ensure_ascii=False) + "\n")
-            os.replace(tmp, os.path.join(self.dir, f"{batch_id}.jsonl"))
+                    out.write((json.dumps(d, default=str, ensure_ascii=False) + "\n").encode())
+            self.files.move(tmp, f"{self.dir}/{batch_id}.jsonl")
 
     @staticmethod
     def documents(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -53,17 +53,14 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
+    """Redistribute a scan if the session asks for it by ``basketflow.scan.partitions``.
 
-    A log delivered as one large row group scans as one or two tasks, and
-    cleaning is CPU-bound (JSON, regular expressions), so such a scan is
-    redistributed round-robin before any parsing. A scan with at least as
-    many splits as cores - any large input - is returned unchanged.
+    A log delivered as one large row group scans as one task, while cleaning
+    is CPU-bound. Whoever runs jobs on such files sets the number of
+    partitions; without the setting a scan keeps its own.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    wanted = df.sparkSession.conf.get("basketflow.scan.partitions", None)
+    return df.repartition(int(wanted)) if wanted else df
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -183,6 +183,10 @@ class TableStore:
                 out.append(f"{self.root}/{name}/{child}")
         return sorted(out)
 
+    def batch_paths(self, name: str) -> dict[str, str]:
+        """Folder of each committed batch by the batch's name."""
+        return {path.rsplit("/b=", 1)[1].rsplit("-", 1)[0]: path for path in self.batches(name)}
+
     def read_batches(self, name: str, schema: T.StructType, before: str | None = None) -> DataFrame:
         """Union of the committed batches (only those whose name sorts below ``before``)."""
         paths = self.batches(name)

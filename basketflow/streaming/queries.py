@@ -224,7 +224,7 @@ def start_hourly_counts(
     store: TableStore,
     checkpoint: str,
     trigger: Mapping | None = None,
-    lateness: str = "3 hours",
+    lateness: str = "72 hours",
 ) -> StreamingQuery:
     """Event counts per UTC hour and type, emitted once an hour is closed.
 
@@ -291,7 +291,7 @@ def start_abandoned_carts(
     checkpoint: str,
     trigger: Mapping | None = None,
     abandon_after_minutes: int = 60,
-    lateness: str = "3 hours",
+    lateness: str = "72 hours",
 ) -> StreamingQuery:
     """Emit a campaign for a cart once it has gone unbought for a while in event time.
 

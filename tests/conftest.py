@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[8]")
         .appName("basketflow-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("basketflow.scan.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

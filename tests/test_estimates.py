@@ -84,8 +84,11 @@ def test_propensity_quality(spark, sf_large):
 
 def test_offer_choice_and_recommendations(spark, sf_small):
     offers = jobs.offer_uplift_choice(spark, sf_small)
-    assert offers.count() > 0 and offers.where(F.col("expected_value") < 0).count() == 0
+    assert offers.count() == jobs.abandoned_carts(spark, sf_small).count()
+    assert offers.where("expected_value < 0 or offer_pct is null").count() == 0
     recs = jobs.implicit_item_recommendations(spark, sf_small)
+    bought = jobs.clean_events(spark, sf_small).where("event_type = 'purchase'")
+    assert recs.count() > 0 and recs.join(bought, ["user_id", "item_id"]).count() == 0
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
     segs = jobs.user_segments(spark, sf_small)
     assert segs.count() == jobs.user_category_scores(spark, sf_small).select("user_id").distinct().count()

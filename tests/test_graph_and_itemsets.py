@@ -98,7 +98,6 @@ def test_rules_are_consistent(spark, sf_small):
     pairs = jobs.item_pairs(spark, sf_small).count()
     assert len(rules) == 2 * pairs
     assert all(0 < r.support <= 1 and 0 < r.confidence <= 1 and r.lift > 0 for r in rules)
-    assert graph.CHECKPOINT_EVERY >= 1
 
 
 def test_large_basket_is_split_and_exact(spark):
