@@ -59,7 +59,7 @@ def connected_components(pairs: DataFrame, min_count: int = 2) -> DataFrame:
 
 
 def item_rank(
-    pairs: DataFrame, damping: float = 0.85, tol: float = 1e-11, max_rounds: int = 1000, block: int = 16
+    pairs: DataFrame, damping: float = 0.85, tol: float = 1e-8, block: int = 16
 ) -> DataFrame:
     """Weighted PageRank of items on the undirected co-purchase graph.
 
@@ -67,7 +67,7 @@ def item_rank(
     undirected, so every node both sends and receives: there is no dangling
     mass and the scores keep summing to 1. Rounds run lazily in blocks; after
     each block the scores are checkpointed and the iteration stops once a
-    whole block changes no score by more than ``tol``.
+    whole block changes no score by more than ``tol`` times the mean score.
     """
     und = _undirected(pairs)
     weight = und.groupBy("src").agg(F.sum("pair_count").alias("w_total"))
@@ -84,8 +84,7 @@ def item_rank(
         return nodes.select("item_id", F.lit(None).cast("double").alias("score"))
     base = (1.0 - damping) / n
     scores = nodes.select("item_id", F.lit(1.0 / n).alias("score")).checkpoint()
-    done = 0
-    while done < max_rounds:
+    while True:
         new = scores
         for _ in range(block):
             new = (
@@ -95,13 +94,12 @@ def item_rank(
                 .withColumnRenamed("dst", "item_id")
             )
         new = new.checkpoint()
-        done += block
         delta = (
             new.join(scores.withColumnRenamed("score", "old"), "item_id")
             .agg(F.max(F.abs(F.col("score") - F.col("old"))))
             .first()[0]
         )
         scores = new
-        if delta is None or delta < tol:
+        if delta is None or delta < tol / n:
             break
     return scores
