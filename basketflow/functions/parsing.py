@@ -85,12 +85,20 @@ def looks_like_object(c: Column | str) -> Column:
     return F.rtrim(_col(c), F.lit(" \t\r\n")).endswith("}")
 
 
-def json_field(c: Column | str, key: str) -> Column:
-    """Top-level key of a JSON object cell, as text.
+def json_object(c: Column | str) -> Column:
+    """All top-level keys of a JSON object cell with their texts; NULL for any other cell.
 
-    Keys are case-sensitive and the first of duplicated keys wins; escapes
-    are decoded; a non-string value gives its JSON text; a missing key, a
-    JSON null or a malformed cell (including text after the object) gives NULL.
+    The cell is read as the only element of an array, so text after the object
+    makes it malformed. Repeated keys keep their order, and a lookup by key
+    finds the first. Escapes are decoded, a non-string value is its JSON text.
     """
     cell = _col(c)
-    return F.when(looks_like_object(cell), F.get_json_object(cell, f"$.{key}"))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    array = F.from_json(F.concat(F.lit("["), cell, F.lit("]")), "array<map<string,string>>", options)
+    objects = F.when(looks_like_object(cell), array)
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
+def json_field(c: Column | str, key: str) -> Column:
+    """One key of :func:`json_object`; a missing key and a JSON null give NULL."""
+    return json_object(c).getItem(key)

@@ -14,7 +14,7 @@ from basketflow.functions.parsing import (
     DECIMAL_PATTERN,
     ISO_TIMESTAMP_PATTERN,
     json_field,
-    looks_like_object,
+    json_object,
     parse_price,
     parse_stock,
     parse_timestamp,
@@ -42,28 +42,6 @@ def keep_condition(raw: DataFrame | None = None) -> Column:
     )
 
 
-def _parsed_object(cell: str, keys: tuple[str, ...]) -> Column:
-    """All wanted keys of a JSON object cell from a single parse (NULL for non-objects)."""
-    schema = ", ".join(f"`{k}` string" for k in keys)
-    return F.when(looks_like_object(cell), F.from_json(F.col(cell), schema))
-
-
-def _key_repeated(cell: str, key: str) -> Column:
-    """True when the quoted key occurs twice in the cell (a possible duplicate key)."""
-    needle = "'" + '"' + key + '"' + "'"
-    return F.expr(f"locate({needle}, `{cell}`, locate({needle}, `{cell}`) + 1) > 0")
-
-
-def _field(cell: str, parsed: str, key: str) -> Column:
-    """A key's text from the single parse; when the key may be duplicated, from the
-    first-occurrence lookup instead (a single parse keeps the last occurrence)."""
-    return F.when(_key_repeated(cell, key), json_field(cell, key)).otherwise(F.col(parsed).getField(key))
-
-
-def _keys_of(cell: str) -> tuple[str, ...]:
-    return tuple(k for c, k, _ in METADATA_FIELDS if c == cell)
-
-
 def typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The thirteen clean columns computed from the nine raw ones (plus ``keep`` columns).
 
@@ -73,16 +51,11 @@ def typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     staged = df.select(
         *keep,
         *RAW_COLUMNS,
-        _parsed_object("user_metadata", _keys_of("user_metadata")).alias("_user"),
-        _parsed_object("product_metadata", _keys_of("product_metadata")).alias("_product"),
-    )
-    texts = staged.select(
-        *keep,
-        *RAW_COLUMNS,
-        *[_field("user_metadata", "_user", k).alias(f"_t_{k}") for k in _keys_of("user_metadata")],
-        *[_field("product_metadata", "_product", k).alias(f"_t_{k}") for k in _keys_of("product_metadata")],
+        json_object("user_metadata").alias("_user_metadata"),
+        json_object("product_metadata").alias("_product_metadata"),
     )
-    return texts.select(
+    texts = {column: F.col(f"_{cell}").getItem(key) for cell, key, column in METADATA_FIELDS}
+    return staged.select(
         *keep,
         parse_timestamp("timestamp").alias("event_timestamp"),
         F.col("session_id"),
@@ -91,12 +64,12 @@ def typed(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.col("product_id").alias("item_id"),
         parse_price("price").alias("price"),
         F.col("referrer"),
-        F.col("_t_device").alias("device"),
-        F.col("_t_tier").alias("user_tier"),
-        F.col("_t_loc").alias("user_location"),
-        F.col("_t_category").alias("category"),
-        F.col("_t_brand").alias("brand"),
-        parse_stock(F.col("_t_stock")).alias("stock"),
+        texts["device"].alias("device"),
+        texts["user_tier"].alias("user_tier"),
+        texts["user_location"].alias("user_location"),
+        texts["category"].alias("category"),
+        texts["brand"].alias("brand"),
+        parse_stock(texts["stock"]).alias("stock"),
     )
 
 
@@ -160,26 +133,19 @@ def inspect_raw_log(raw: DataFrame) -> DataFrame:
 
 def metadata_field_audit(raw: DataFrame) -> DataFrame:
     """Per embedded JSON field: how many cells are NULL, not an object, lack the key,
-    hold JSON null or hold a value. One scan, one global aggregate; each cell's
-    key list is extracted once."""
-    staged = raw.select(
-        *[
-            F.when(looks_like_object(cell), F.json_object_keys(F.col(cell))).alias(f"_keys_{cell}")
-            for cell in ("user_metadata", "product_metadata")
-        ],
-        *[json_field(cell, key).alias(f"_v_{cell}_{key}") for cell, key, _ in METADATA_FIELDS],
-        F.col("user_metadata").isNull().alias("_null_user_metadata"),
-        F.col("product_metadata").isNull().alias("_null_product_metadata"),
-    )
+    hold JSON null or hold a value. One scan, one global aggregate; each cell is
+    parsed once."""
+    cells = ("user_metadata", "product_metadata")
+    staged = raw.select(*cells, *[json_object(cell).alias(f"_{cell}") for cell in cells])
     aggs = []
     fields = []
     for cell, key, _ in METADATA_FIELDS:
-        keys = F.col(f"_keys_{cell}")
+        found = F.col(f"_{cell}")
         state = (
-            F.when(F.col(f"_null_{cell}"), F.lit(0))
-            .when(keys.isNull(), F.lit(1))
-            .when(~F.array_contains(keys, F.lit(key)), F.lit(2))
-            .when(F.col(f"_v_{cell}_{key}").isNull(), F.lit(3))
+            F.when(F.col(cell).isNull(), F.lit(0))
+            .when(found.isNull(), F.lit(1))
+            .when(~F.map_contains_key(found, F.lit(key)), F.lit(2))
+            .when(found.getItem(key).isNull(), F.lit(3))
             .otherwise(F.lit(4))
         )
         name = f"{cell}.{key}"

@@ -1,10 +1,10 @@
 """Visits derived from event time: a new visit after 30 minutes of inactivity.
 
-A per-user window over all of a user's events would put a kiosk account
-holding a large share of the log into one task. Instead events are ordered
-within (user, hour) partitions; only one summary row per (user, hour) -
-bounded by the hours in the data - is ordered per user to carry the previous
-event time and the visit count across hour boundaries.
+Events are first grouped into time slots as long as the allowed gap. Two events
+of one slot are never further apart than the gap, so a visit is a run of whole
+slots and only the slots' summaries are ordered per user. Their number is
+bounded by the time the log covers, so an account that holds a large share of
+the log costs no more to order than any other.
 """
 
 from __future__ import annotations
@@ -16,47 +16,30 @@ GAP_SECONDS = 30 * 60
 
 
 def inactivity_sessions(clean: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
-    ev = clean.where(F.col("event_timestamp").isNotNull()).select(
-        "user_id",
-        "session_id",
-        F.col("event_timestamp").alias("ts"),
-        F.unix_micros("event_timestamp").alias("us"),
-    ).withColumn("bucket", F.floor(F.col("us") / F.lit(3600 * 1000000)))
     gap = gap_seconds * 1000000
-
-    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("us")
-    ev = ev.withColumn("prev_us", F.lag("us").over(in_bucket))
-    # A start inside the bucket; the first row of a bucket is decided below.
-    ev = ev.withColumn("inner_start", F.col("prev_us").isNotNull() & ((F.col("us") - F.col("prev_us")) > gap))
-    ev = ev.withColumn("first_in_bucket", F.col("prev_us").isNull())
-
-    buckets = ev.groupBy("user_id", "bucket").agg(
-        F.min("us").alias("b_min"), F.max("us").alias("b_max"), F.count_if("inner_start").alias("b_inner")
+    micros = F.unix_micros("event_timestamp")
+    slots = (
+        clean.where(F.col("event_timestamp").isNotNull())
+        .groupBy("user_id", (micros - F.pmod(micros, F.lit(gap))).alias("slot"))
+        .agg(
+            F.min(micros).alias("first_us"),
+            F.max(micros).alias("last_us"),
+            F.count(F.lit(1)).alias("events"),
+            F.collect_set("session_id").alias("session_ids"),
+        )
     )
-    by_user = Window.partitionBy("user_id").orderBy("bucket")
-    buckets = buckets.withColumn("prev_max", F.lag("b_max").over(by_user)).withColumn(
-        "b_first_start", (F.col("prev_max").isNull() | ((F.col("b_min") - F.col("prev_max")) > gap)).cast("int")
-    )
-    buckets = buckets.withColumn(
-        "starts_before",
-        F.coalesce(
-            F.sum(F.col("b_first_start") + F.col("b_inner")).over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("user_id", "bucket", "b_first_start", "starts_before")
-
-    ev = ev.join(buckets, ["user_id", "bucket"])
-    # A range frame counts starts among tied times too, so equal times share a visit.
-    running = F.sum(F.col("inner_start").cast("int")).over(in_bucket)
-    ev = ev.withColumn("visit_no", (F.col("starts_before") + F.col("b_first_start") + running).cast("int"))
-    # Every user's first bucket has b_first_start = 1, so visit numbers start at 1.
-    return ev.groupBy("user_id", "visit_no").agg(
-        F.min("ts").alias("started_at"),
-        F.max("ts").alias("ended_at"),
-        F.count(F.lit(1)).alias("events"),
-        F.sort_array(F.collect_set("session_id")).alias("session_ids"),
+    by_time = Window.partitionBy("user_id").orderBy("first_us")
+    previous = F.lag("last_us").over(by_time)
+    starts = slots.withColumn("starts", (previous.isNull() | (F.col("first_us") - previous > gap)).cast("int"))
+    return (
+        starts.withColumn("visit_no", F.sum("starts").over(by_time).cast("int"))
+        .groupBy("user_id", "visit_no")
+        .agg(
+            F.timestamp_micros(F.min("first_us")).alias("started_at"),
+            F.timestamp_micros(F.max("last_us")).alias("ended_at"),
+            F.sum("events").alias("events"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("session_ids")))).alias("session_ids"),
+        )
     )
 
 

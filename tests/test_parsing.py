@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketflow.functions.parsing import json_field, parse_price, parse_stock, parse_timestamp
+from basketflow.operators import cleaning
+from basketflow.schemas import RAW_SCHEMA
 
 
 def _one(spark, value, fn):
@@ -56,6 +58,12 @@ def test_stock(spark, text, expected):
         ('{"category":"Home","category":"Toys"}', "Home"),
         ('{"category":"Home","brand":"x"', None),
         ('{"category":null}', None),
+        ('{"category":null,"category":"Toys"}', None),
+        ('{"category":"Home"} {"a":1}', None),
+        ('{"category":"Home"},{"a":1}', None),
+        ('{"category":"Home"} x}', None),
+        ("{'category':'Home'}", None),
+        ('{"category":"a\tb"}', None),
         ("null", None),
         ("{}", None),
         ('{"category":{"a": 1}}', '{"a":1}'),
@@ -66,3 +74,14 @@ def test_stock(spark, text, expected):
 )
 def test_json_fields(spark, cell, expected):
     assert _one(spark, cell, lambda c: json_field(c, "category")) == expected
+
+
+def test_log_audits_and_cleaning_read_a_cell_alike(spark):
+    # Made-up cells: a repeated key, text after the object, single quotes, a raw tab, and a good one.
+    cells = ['{"category":null,"category":"Toys"}', '{"category":"Toys"} {}', "{'category':'Toys'}", '{"category":"a\tb"}', '{"category":"Toys"}']
+    raw = spark.createDataFrame([(None, "s", "u", "view", "i", None, None, None, c) for c in cells], RAW_SCHEMA)
+    assert [r.category for r in cleaning.clean_logs(raw).collect()] == [None, None, None, None, "Toys"]
+    counts = {r.value: r["count"] for r in cleaning.inspect_raw_log(raw).where("dimension = 'category'").collect()}
+    assert counts == {None: 4, "Toys": 1}
+    audit = {r.field: tuple(r)[1:] for r in cleaning.metadata_field_audit(raw).collect()}
+    assert audit["product_metadata.category"] == (0, 3, 0, 1, 1)
