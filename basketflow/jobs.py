@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketflow import schemas
 from basketflow.operators import affinity, baskets, carts, catalog, cleaning, reports
@@ -539,6 +540,29 @@ def streaming_recommend_campaign(spark: SparkSession, data_dir: str) -> DataFram
     return store.read_batches(sq.DECISIONS, sq.DECISIONS_SCHEMA)
 
 
+# -- customers and backtests ----------------------------------------------------
+
+def unified_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One profile per customer, over all spellings of its id and its guest ids."""
+    from basketflow.operators import customers
+
+    return customers.unified_profiles(clean_logs(spark, data_dir))
+
+
+def favourite_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether carts in a favourite category recover better, per discount, in past messages."""
+    from basketflow.operators import backtests
+
+    return backtests.favourite_rule(clean_logs(spark, data_dir), inputs.recovery_outcomes(spark, data_dir))
+
+
+def pair_recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether 'bought together' items foretell baskets from 25 October 2025 on better than best sellers."""
+    from basketflow.operators import backtests
+
+    return backtests.pair_recommendations(clean_logs(spark, data_dir), F.lit("2025-10-25 00:00:00+00:00").cast("timestamp"))
+
+
 # -- learned scores and choices -------------------------------------------------
 
 def recovery_conversion_model(spark, data_dir):
