@@ -194,17 +194,16 @@ def _campaigns(spark, data_dir):
 
 
 def assign_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label abandoned carts and store the campaign table as Parquet.
+    """Label abandoned carts; store the campaign table and its row count per campaign type."""
+    from basketflow.plans.campaign_run import store_campaigns
 
-    The per-type counts are the ``campaign_counts`` job, which reads that table.
-    """
-    store = store_for(spark, data_dir)
-    store.write(_campaigns(spark, data_dir), "campaigns")
-    return store.read("campaigns", schema=schemas.CAMPAIGNS_SCHEMA)
+    return store_campaigns(store_for(spark, data_dir), _campaigns(spark, data_dir))
 
 
-def campaign_counts(spark, data_dir):
-    return reports.campaign_counts(assign_campaigns(spark, data_dir))
+def campaign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of abandoned carts per campaign type, as stored with the campaigns."""
+    assign_campaigns(spark, data_dir)
+    return store_for(spark, data_dir).read("campaign_counts")
 
 
 def capped_campaign_batch(spark, data_dir):
@@ -294,6 +293,17 @@ def end_to_end_campaign_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_campaign(campaign_store(spark, data_dir), inputs.raw_events(spark, data_dir))
 
 
+def campaign_run_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The whole campaign flow, started from the CSV files of the raw log at ``csv_path``.
+
+    Nothing is written if a file lacks one of the log's nine column names.
+    """
+    from basketflow.plans.campaign_run import run_campaign
+
+    raw = inputs.spread(inputs.read_raw_csv(spark, csv_path))
+    return run_campaign(campaign_store(spark, csv_path), raw)
+
+
 def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish profiles, the top 50,000 pairs and the catalog; report their sizes."""
     from basketflow.plans.serving import publish_serving as publish
@@ -396,6 +406,16 @@ def profile_changes_after_ingest(spark: SparkSession, data_dir: str) -> DataFram
     return profile_changes(before, after)
 
 
+def nightly_campaign_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in delivered files, refresh the profiles and add campaigns for carts they leave abandoned."""
+    from basketflow.plans.ingest import refresh_profiles
+    from basketflow.plans.nightly import add_nightly_campaigns
+
+    store, _ = _ingested(spark, data_dir)
+    base = clean_logs(spark, data_dir)
+    return add_nightly_campaigns(store, base, refresh_profiles(store, base))
+
+
 # -- sketches, visits, graph and itemsets ----------------------------------
 
 def approx_daily_distinct_users(spark, data_dir):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from basketflow import schemas
-from basketflow.operators import affinity, baskets, carts, catalog, cleaning
+from basketflow.operators import affinity, baskets, carts, catalog, cleaning, reports
 from basketflow.plans.serving import publish_serving
 from basketflow.sources.tables import TableStore
 
@@ -22,22 +22,31 @@ def read_clean(store: TableStore) -> DataFrame:
     return store.read("clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
+def store_campaigns(store: TableStore, campaigns: DataFrame) -> DataFrame:
+    """Store the campaign table, and beside it the number of carts per campaign type."""
+    store.write(campaigns.hint("rebalance"), "campaigns")
+    stored = store.read("campaigns", schemas.CAMPAIGNS_SCHEMA)
+    store.write(reports.campaign_counts(stored), "campaign_counts")
+    return stored
+
+
 def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) -> DataFrame:
     """Clean, derive pairs, profiles, catalog and campaigns, publish serving tables.
 
     ``raw`` is the nine-column raw log (already checked by name). Returns the
-    stored campaign table.
+    stored campaign table; its row count per campaign type is stored beside it.
+    Rebalancing before each write gives few files of even size.
     """
     store.write(cleaning.sized(cleaning.clean_logs(raw)), "clean_logs", partition_by=["event_type"])
     clean = read_clean(store)
 
-    store.write(baskets.item_pairs(clean), "item_pairs")
-    store.write(affinity.user_profiles(clean), "user_profiles", fmt="json")
-    store.write(catalog.product_catalog(clean), "product_catalog", fmt="json")
+    store.write(baskets.item_pairs(clean).hint("rebalance"), "item_pairs")
+    store.write(affinity.user_profiles(clean).hint("rebalance"), "user_profiles", fmt="json")
+    store.write(catalog.product_catalog(clean).hint("rebalance"), "product_catalog", fmt="json")
 
     profiles = store.read("user_profiles", schemas.USER_PROFILES_SCHEMA, fmt="json")
     campaigns = carts.assign_campaigns(carts.abandoned_carts(clean), profiles)
-    store.write(campaigns, "campaigns")
+    stored = store_campaigns(store, campaigns)
 
     publish_serving(
         store,
@@ -46,4 +55,4 @@ def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) ->
         store.read("product_catalog", schemas.PRODUCT_CATALOG_SCHEMA, fmt="json"),
         pair_limit,
     )
-    return store.read("campaigns", schemas.CAMPAIGNS_SCHEMA)
+    return stored

@@ -8,11 +8,18 @@ column with NULL.
 
 from __future__ import annotations
 
+import csv
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketflow import schemas
 
+# Stands for an unquoted empty CSV cell while it is read, to tell it from a quoted one; no cell holds it.
+CSV_NULL = "\u0000null\u0000"
+
 
 class SchemaMismatch(ValueError):
     """An input table does not carry the expected columns."""
@@ -40,16 +47,51 @@ def read_raw_log(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schemas.RAW_SCHEMA, "raw log")
 
 
+def _csv_headers(spark: SparkSession, path: str) -> dict[str, tuple[str, ...]]:
+    """Column names of each CSV file below ``path`` (a file, a folder or a pattern), from its first line."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+    found = [s for top in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path)) or [] for s in fs.listStatus(top.getPath())]
+    files = [s.getPath() for s in found if s.isFile() and s.getPath().getName()[0] not in "_."]
+    if not files:
+        raise FileNotFoundError(f"no CSV files at {path}")
+
+    def header(file) -> tuple[str, ...]:
+        stream, codec = fs.open(file), codecs.getCodec(file)
+        text = jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8")
+        reader = jvm.java.io.BufferedReader(text)
+        try:
+            line = reader.readLine() or ""
+        finally:
+            reader.close()
+        return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ()))
+
+    with ThreadPoolExecutor(16) as pool:
+        return dict(zip([f.toString() for f in files], pool.map(header, files)))
+
+
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw web log as delivered: headered CSV, quote and escape both '"'.
+    """The raw web log as delivered: CSV files with a header, quote and escape both '"'.
 
-    Columns bind by header name; the nine names are checked before use.
+    Columns bind by header name, so files may order them differently; all
+    headers are checked first. An unquoted empty cell is NULL, a quoted one an
+    empty string. Cells may hold line breaks, so each file is read by one task:
+    deliver a large log as many files. Where lines end in CR LF, that pair
+    inside a cell becomes a single LF.
     """
-    reader = spark.read.options(header=True, mode="PERMISSIVE", quote='"', escape='"', multiLine=False)
-    header = reader.csv(path).columns
-    _check_columns(header, schemas.RAW_COLUMNS, "raw csv")
-    df = reader.csv(path)
-    return df.select(*[df[c].cast("string").alias(c) for c in schemas.RAW_COLUMNS])
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file, header in _csv_headers(spark, path).items():
+        _check_columns(list(header), schemas.RAW_COLUMNS, f"raw log {file}")
+        by_header.setdefault(header, []).append(file)
+    reader = spark.read.options(
+        header=True, multiLine=True, quote='"', escape='"', nullValue=CSV_NULL, emptyValue="", enforceSchema=True
+    )
+    parts = [
+        reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(files).select(*schemas.RAW_COLUMNS)
+        for header, files in by_header.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def spread(df: DataFrame) -> DataFrame:
