@@ -11,14 +11,12 @@ the checkpoint neither loses nor repeats rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from basketflow import schemas
 from basketflow.operators import affinity, baskets, carts, cleaning
@@ -241,49 +239,6 @@ def start_hourly_counts(
     return _start(out.writeStream.outputMode("append").foreachBatch(commit), checkpoint, trigger)
 
 
-_CART_STATE = T.StructType(
-    [
-        T.StructField("cart_ts", T.TimestampType(), True),
-        T.StructField("category", T.StringType(), True),
-        T.StructField("bought", T.BooleanType(), True),
-    ]
-)
-
-
-def _cart_timeout(abandon_after_ms: int):
-    def track(key, groups: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user_id, session_id, item_id = key
-        if state.hasTimedOut:
-            cart_ts, category, bought = state.get
-            state.remove()
-            if not bought and cart_ts is not None:
-                yield pd.DataFrame(
-                    {
-                        "user_id": [user_id],
-                        "session_id": [session_id],
-                        "item_id": [item_id],
-                        "category": [category],
-                        "event_timestamp": [cart_ts],
-                    }
-                )
-            return
-        cart_ts, category, bought = state.get if state.exists else (None, None, False)
-        for pdf in groups:
-            if (pdf["event_type"] == "purchase").any():
-                bought = True
-            carts_ = pdf[(pdf["event_type"] == "cart") & pdf["category"].notna()]
-            for ts, cat in zip(carts_["event_timestamp"], carts_["category"]):
-                if cart_ts is None or (ts, cat) < (cart_ts, category):
-                    cart_ts, category = ts, cat
-        state.update((cart_ts, category, bool(bought)))
-        if cart_ts is not None:
-            due = int(pd.Timestamp(cart_ts).value // 1000000) + abandon_after_ms
-            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        yield from ()
-
-    return track
-
-
 def start_abandoned_carts(
     raw: DataFrame,
     profiles: DataFrame,
@@ -295,10 +250,12 @@ def start_abandoned_carts(
 ) -> StreamingQuery:
     """Emit a campaign for a cart once it has gone unbought for a while in event time.
 
-    State per (user, session, item) holds the earliest categorised cart and
-    whether a purchase was seen. When the watermark passes the cart time plus
-    ``abandon_after_minutes`` and no purchase arrived, the cart is emitted and
-    labelled against the stored profiles (a stream-static join).
+    Cart and purchase events of one user, session and item belong together while
+    less than ``abandon_after_minutes`` lie between them. Once the watermark has
+    passed the last one by that time, the group is closed: it is emitted with its
+    earliest cart if it holds no purchase, and forgotten either way. Events that
+    arrive for a closed group are late and are not counted, so a repeated row
+    doesn't emit its cart again.
     """
     rows = (
         cleaning.clean_logs(raw)
@@ -306,12 +263,13 @@ def start_abandoned_carts(
         .select("user_id", "session_id", "item_id", "event_type", "category", "event_timestamp")
         .withWatermark("event_timestamp", lateness)
     )
-    emitted = rows.groupBy("user_id", "session_id", "item_id").applyInPandasWithState(
-        _cart_timeout(abandon_after_minutes * 60 * 1000),
-        ABANDONED_SCHEMA,
-        _CART_STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    carted = (F.col("event_type") == "cart") & F.col("category").isNotNull()
+    groups = rows.groupBy("user_id", "session_id", "item_id", F.session_window("event_timestamp", f"{abandon_after_minutes} minutes")).agg(
+        F.min(F.when(carted, F.struct("event_timestamp", "category"))).alias("cart"),
+        F.count_if(F.col("event_type") == "purchase").alias("purchases"),
+    )
+    emitted = groups.where(F.col("cart").isNotNull() & (F.col("purchases") == 0)).select(
+        "user_id", "session_id", "item_id", F.col("cart.category").alias("category"), F.col("cart.event_timestamp").alias("event_timestamp")
     )
     labelled = carts.label_carts(emitted, profiles)
 

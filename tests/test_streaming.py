@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, also across a stop and restart."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -84,3 +85,23 @@ def test_streamed_abandoned_carts_are_never_bought(spark, sf_small):
     bought = jobs.clean_events(spark, sf_small).where("event_type = 'purchase'").select("user_id", "session_id", "item_id")
     assert out.count() > 0
     assert out.join(bought, ["user_id", "session_id", "item_id"], "left_semi").count() == 0
+
+
+def test_a_cart_row_that_comes_again_is_not_emitted_again(spark, tmp_path):
+    def deliver(number, *events):
+        rows = [(f"2025-10-{time}", "s", user, kind, "i", None, None, None, '{"category":"Toys"}') for user, time, kind in events]
+        columns = list(zip(*rows))
+        pq.write_table(pa.table({c: pa.array(v, pa.string()) for c, v in zip(schemas.RAW_COLUMNS, columns)}), folder / f"raw_events-{number}.parquet")
+
+    folder, store = tmp_path / "arrivals", TableStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+    profiles = spark.createDataFrame([], schemas.USER_PROFILES_SCHEMA)
+    # Made-up events: one user leaves a cart, another buys it; much later both cart rows are delivered again.
+    carts = [("left", "01 10:00:00", "cart"), ("buyer", "01 10:00:00", "cart")]
+    later = [("other", f"{day} 10:00:00", "view") for day in ("09", "10", "11")]
+    batches = [[*carts, ("buyer", "01 10:20:00", "purchase")], later[:1] + [("other", "09 11:00:00", "cart")], [*carts, later[1]], [later[2], ("other", "11 11:00:00", "purchase")]]
+    for number, events in enumerate(batches):
+        deliver(number, *events)
+        _run(spark, str(folder), lambda s, st, ck: sq.start_abandoned_carts(s, profiles, st, ck), store, str(tmp_path / "ck"), 1)
+    out = store.read_batches(sq.CAMPAIGNS, sq.STREAM_CAMPAIGNS_SCHEMA)
+    assert [r.user_id for r in out.where("user_id <> 'other'").collect()] == ["left"]
