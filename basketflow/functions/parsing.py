@@ -95,8 +95,9 @@ def json_object(c: Column | str) -> Column:
     cell = _col(c)
     options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     array = F.from_json(F.concat(F.lit("["), cell, F.lit("]")), "array<map<string,string>>", options)
-    objects = F.when(looks_like_object(cell), array)
-    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+    # The parsed array is named only once here, so that no cell is parsed twice.
+    single = F.filter(F.array(F.when(looks_like_object(cell), array)), lambda objects: F.size(objects) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def json_field(c: Column | str, key: str) -> Column:
