@@ -7,6 +7,11 @@ whose arrival is first. Two documents agree in a register with a probability
 equal to their probability Jaccard similarity. A document's later arrivals are
 never drawn once they come after the last of its registers is taken.
 
+Links depend on the sets alone, so a document with repeated shingles also gets
+registers in which all its shingles weigh the same. For one without repeats both
+kinds are equal. Any two documents are thus compared by their sets as well,
+however often a passage is repeated in one of them.
+
 Documents that agree in all registers of a band fall into a bucket. The members
 of a bucket meet in one task, which computes the exact Jaccard similarity of
 their shingle sets and links those at or above the threshold. The groups are
@@ -85,23 +90,34 @@ def signatures(docs: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_docs
     return (registers & np.uint64(0xFFFFFFFF)).reshape(n_docs, REGISTERS)
 
 
+def band_keys(docs: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_docs: int) -> np.ndarray:
+    """The bucket of each document in each band."""
+    first = signatures(docs, hashes, weights, n_docs).reshape(n_docs, BANDS, BAND_REGISTERS)
+    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (n_docs, 1))
+    for k in range(BAND_REGISTERS):
+        keys = ta.mix(keys ^ (first[:, :, k] << np.uint64(8)), k)
+    return keys
+
+
 def _sign_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in ta.text_chunks(batch.column(1)):
             docs, hashes, counts, content = shingle_sets(chunk)
-            first = signatures(docs, hashes, 1 + np.log(counts), len(chunk)).reshape(len(chunk), BANDS, BAND_REGISTERS)
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(chunk), 1))
-            for k in range(BAND_REGISTERS):
-                keys = ta.mix(keys ^ (first[:, :, k] << np.uint64(8)), k)
+            weighted = band_keys(docs, hashes, 1 + np.log(counts), len(chunk))
+            repeats = np.bincount(docs[counts > 1], minlength=len(chunk)) > 0
+            own, even = repeats[docs], weighted.copy()
+            even[repeats] = band_keys((np.cumsum(repeats) - 1)[docs[own]], hashes[own], np.ones(own.sum()), int(repeats.sum()))
+            keys = np.concatenate([weighted, even], 1)
             order = np.argsort(docs, kind="stable")
             bounds = np.searchsorted(docs[order], np.arange(len(chunk) + 1))
             flat = (hashes[order] >> np.uint64(32)).astype(np.uint32)
             full = np.diff(bounds) > 0
             sets = [flat[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            starts = np.concatenate([[0], np.cumsum(full * BANDS)])
+            listed = np.concatenate([np.tile(full[:, None], BANDS), even != weighted], 1)
+            starts = np.concatenate([[0], np.cumsum(listed.sum(1))])
             arrays = [
                 batch.column(0).slice(chunk.first, len(chunk)), *(pa.array(x.view(np.int64), mask=~full) for x in content),
-                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys[full].ravel().view(np.int64))), pa.array(sets, pa.binary()),
+                pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(keys[listed].view(np.int64))), pa.array(sets, pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "content_1", "content_2", "bands", "shingles"])
 
