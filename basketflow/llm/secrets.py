@@ -5,9 +5,9 @@ and long hexadecimal strings. A small character convolutional network then
 reads every other long string of key characters with its surroundings and adds
 those that look like the values the rules found.
 
-The network is trained on rule findings of a bounded sample of documents
+The network is trained on a bounded draw from the rule findings of all documents
 (positives, half of them with the telling name before them blanked out, so
-that it learns the values too) against the other strings of that sample. Its
+that it learns the values too) against a draw from the other strings. Its
 scores are calibrated on held-out strings, and the threshold is the strictest
 one that still recalls the wanted share of held-out findings, but never one that
 would add unlikely ones. With too few findings nothing is added to those of the
@@ -30,10 +30,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textarrays as ta
+from basketflow.sources.tables import shared_dir
 
-SAMPLE_DOCUMENTS = 20_000  # read for training, drawn by hash
-SAMPLE_STRINGS = 8_000  # findings and as many other strings of them at most, drawn by hash
-MIN_FINDINGS = 30  # in the sample, for a network to be trained
+SAMPLE_STRINGS = 8_000  # findings and as many other strings at most, drawn by hash from all documents
+MIN_FINDINGS = 30  # for a network to be trained
 MIN_RECALL = 0.95
 MIN_PROBABILITY = 0.9  # calibrated; the threshold never lies below it
 
@@ -180,27 +180,46 @@ def fit(rows: np.ndarray, wanted: np.ndarray) -> Network | None:
 
 
 def train(docs: DataFrame) -> Network | None:
-    """Learn from the rule findings and other strings of a sample of the documents."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("secrets")), F.lit(1 << 20)) < int(share * (1 << 20)))
-    examples = drawn.select("doc_id", "text").mapInArrow(_example_batches, "letters binary, wanted int")
-    kinds = [examples.where(F.col("wanted") == k).orderBy(F.xxhash64("letters"), "letters").limit(SAMPLE_STRINGS).toArrow() for k in (0, 1)]
+    """Learn from a draw of the rule findings and of the other strings of all documents."""
+    shared_dir(docs.sparkSession)
+    examples = docs.select("doc_id", "text").mapInArrow(_example_batches, "draw long, letters binary, wanted int").checkpoint()
+    kinds = [examples.where(F.col("wanted") == k).orderBy("draw", "letters").limit(SAMPLE_STRINGS).toArrow() for k in (0, 1)]
     rows = pa.concat_tables(kinds)
     letters = np.frombuffer(b"".join(rows.column("letters").to_pylist()), np.uint8).reshape(-1, BEFORE + INSIDE + Network.WIDTH - 1)
     return fit(letters, rows.column("wanted").to_numpy().astype(np.float64))
 
 
+def _draws(ids: np.ndarray, chunk: ta.TextChunk, spans: np.ndarray) -> np.ndarray:
+    """A number for each span that looks random, from its document's id and its place there."""
+    doc = np.searchsorted(chunk.bounds, spans[:, 0], "right") - 1
+    return (ta.mix(ids[doc].astype(np.uint64) ^ ta.mix(spans[:, 0] - chunk.bounds[doc])) >> np.uint64(1)).astype(np.int64)
+
+
 def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each kind the examples with the lowest draws, as many as training takes at most from all tasks."""
+    draws = [np.zeros(0, np.int64)] * 2
+    letters = [np.zeros((0, BEFORE + INSIDE + Network.WIDTH - 1), np.uint8)] * 2
     for batch in batches:
+        ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
         for chunk in ta.text_chunks(batch.column(1)):
             findings, values = rule_findings(chunk)
-            good, _ = windows(chunk, values)
-            blanked = good.copy()
-            blanked[:, :BEFORE] = 0x20
-            bad, _ = windows(chunk, other_strings(chunk, findings, MIN_ORDINARY, mixed=False))
-            rows = [x.tobytes() for part in (good, blanked, bad) for x in part]
-            wanted = np.repeat([1, 1, 0], [len(good), len(good), len(bad)])
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(wanted, pa.int32())], ["letters", "wanted"])
+            for kind, spans in enumerate((other_strings(chunk, findings, MIN_ORDINARY, mixed=False), values)):
+                drawn = _draws(ids[chunk.first :], chunk, spans)
+                if len(draws[kind]) == SAMPLE_STRINGS:
+                    low = drawn <= draws[kind][-1]
+                    spans, drawn = spans[low], drawn[low]
+                rows, owner = windows(chunk, spans)
+                drawn = drawn[owner]
+                if kind:
+                    blanked = rows.copy()
+                    blanked[:, :BEFORE] = 0x20
+                    rows, drawn = np.concatenate([rows, blanked]), np.tile(drawn, 2)
+                drawn = np.concatenate([draws[kind], drawn])
+                order = np.argsort(drawn, kind="stable")[:SAMPLE_STRINGS]
+                draws[kind], letters[kind] = drawn[order], np.concatenate([letters[kind], rows])[order]
+    for kind in range(2):
+        rows = pa.array([x.tobytes() for x in letters[kind]], pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(draws[kind]), rows, pa.array(np.full(len(rows), kind), pa.int32())], ["draw", "letters", "wanted"])
 
 
 def find_secrets(docs: DataFrame, network: Network | None) -> DataFrame:
