@@ -2,8 +2,8 @@
 
 Rules find values assigned to a name like "password" or "token", access keys,
 and long hexadecimal strings. A small character convolutional network then
-reads every other long string of key characters with its surroundings and adds
-those that look like the values the rules found.
+reads every other long string of key characters with its surroundings, also what
+a rule leaves of a string, and adds those that look like the values the rules found.
 
 The network is trained on a bounded draw from the rule findings of all documents
 (positives, half of them with the telling name before them blanked out, so
@@ -40,8 +40,7 @@ MIN_PROBABILITY = 0.9  # calibrated; the threshold never lies below it
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
-MIN_ASSIGN, MIN_ACCESS, MIN_HEX, MIN_OTHER = 12, 18, 16, 16
-MIN_ORDINARY = 12  # the network also learns what ordinary long words look like
+MIN_ASSIGN, MIN_ACCESS, MIN_HEX, MIN_OTHER = 12, 18, 16, 12
 KINDS = ("assign", "access", "hex", "model")  # in the order in which spans with the same start are listed
 
 KEY_BYTES = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
@@ -84,18 +83,17 @@ def rule_findings(chunk: ta.TextChunk) -> tuple[np.ndarray, np.ndarray]:
     return rows[np.lexsort((rows[:, 0], rows[:, 1]))], np.array(values, np.int64).reshape(-1, 2)
 
 
-def other_strings(chunk: ta.TextChunk, findings: np.ndarray, least: int = MIN_OTHER, mixed: bool = True) -> np.ndarray:
-    """Long strings of key characters that no finding touches, as rows (start, end); mixed: with a digit and a letter."""
-    starts, ends = runs(chunk.data, KEY_BYTES, least)
-    digits = np.concatenate([[0], np.cumsum((chunk.data >= 48) & (chunk.data <= 57))])
-    letters = np.concatenate([[0], np.cumsum(((chunk.data | 32) >= 97) & ((chunk.data | 32) <= 122))])
+def other_strings(chunk: ta.TextChunk, findings: np.ndarray, remainders: bool = True) -> np.ndarray:
+    """Long strings of key characters outside all findings, as rows (start, end); remainders: also what is left of those that a finding touches."""
     taken = np.zeros(len(chunk.data) + 1, np.int32)
     np.add.at(taken, findings[:, 1], 1)
     np.add.at(taken, findings[:, 2], -1)
-    covered = np.concatenate([[0], np.cumsum(np.cumsum(taken)[:-1] > 0)])
+    inside = np.cumsum(taken)[:-1] > 0
+    if remainders:
+        return np.stack(runs(np.where(inside, 0, chunk.data), KEY_BYTES, MIN_OTHER), 1)
+    starts, ends = runs(chunk.data, KEY_BYTES, MIN_OTHER)
+    covered = np.concatenate([[0], np.cumsum(inside)])
     good = covered[ends] == covered[starts]
-    if mixed:
-        good &= (digits[ends] > digits[starts]) & (letters[ends] > letters[starts])
     return np.stack([starts[good], ends[good]], 1)
 
 
@@ -203,7 +201,7 @@ def _example_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ids = batch.column(0).fill_null(0).to_numpy(zero_copy_only=False)
         for chunk in ta.text_chunks(batch.column(1)):
             findings, values = rule_findings(chunk)
-            for kind, spans in enumerate((other_strings(chunk, findings, MIN_ORDINARY, mixed=False), values)):
+            for kind, spans in enumerate((other_strings(chunk, findings, remainders=False), values)):
                 drawn = _draws(ids[chunk.first :], chunk, spans)
                 if len(draws[kind]) == SAMPLE_STRINGS:
                     low = drawn <= draws[kind][-1]
