@@ -7,10 +7,11 @@ not stay as it was, the template rewrites history and the turn is marked. The
 part of a turn that holds its text is found by rendering two other texts in
 its place.
 
-Conversations stream through sorted partitions turn by turn, so that memory
-does not follow their length. Only the last turns of a long one are rendered
-again each time; that this gives the same text is checked whenever older turns
-are let go.
+Conversations stream through sorted partitions turn by turn. A template always
+gets the whole conversation so far, so its work grows with the square of the
+number of turns. If it is declared to render each turn by itself, only the last
+turns of a long conversation are kept and rendered again, and memory does not
+follow its length.
 
 A null role or text counts as an empty one. Turns come in order of turn (null
 first), then role and text; repeated rows are turns of their own. Columns other
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 Turns = list[tuple[str, str]]
 
 BEGIN, END = "<|im_start|>", "<|im_end|>"
-WINDOW = 16  # turns of a conversation that are rendered again at least, once it is longer than twice that
+WINDOW = 16  # turns that are rendered again at least, once there are more than twice as many, if each is rendered by itself
 
 SCHEMA = "conv_id long, position long, formatted string, text_start int, text_end int, trained boolean, rewrites_history boolean"
 
@@ -71,10 +72,10 @@ def _shared(a: str, b: str) -> int:
 
 
 class IncrementalFormatter:
-    """Renders one conversation turn by turn."""
+    """Renders one conversation turn by turn; independent: the template's output for a turn does not depend on the others."""
 
-    def __init__(self, template: Callable[[Turns], str]):
-        self.template, self.turns, self.output = template, [], template([])
+    def __init__(self, template: Callable[[Turns], str], independent: bool = False):
+        self.template, self.independent, self.turns, self.output = template, independent, [], template([])
 
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """What the template puts out for the next turn, where in it the text lies, and whether earlier output changed."""
@@ -84,7 +85,7 @@ class IncrementalFormatter:
         start, end = self._text_span(role, new) if not rewrites else (0, 0)
         self.turns.append((role, text))
         self.output = grown
-        if len(self.turns) > 2 * WINDOW:
+        if self.independent and len(self.turns) > 2 * WINDOW:
             recent = self.turns[-WINDOW:]
             before = self.template(recent[:-1])
             self.turns, self.output = recent, self.template(recent)
@@ -97,25 +98,28 @@ class IncrementalFormatter:
         return (start, len(new) - after) if start + after < len(one) else (0, 0)  # the template may leave the text out
 
 
-def format_conversations(turns: DataFrame, template: Callable[[Turns], str] = marked_turns, trained_role: str = "assistant") -> DataFrame:
+def format_conversations(turns: DataFrame, template: Callable[[Turns], str] = marked_turns, trained_role: str = "assistant", independent: bool | None = None) -> DataFrame:
     """One row per turn, each conversation's in order and in one partition.
 
     formatted holds the turn's part of the output; the conversation's is their
     concatenation. Characters text_start to text_end of it hold the turn's
-    text, which is under the loss mask where `trained` is true.
+    text, which is under the loss mask where `trained` is true. independent:
+    the template renders each turn by itself, as `marked_turns` does; only then
+    are long conversations rendered in part.
     """
+    independent = template is marked_turns if independent is None else independent
     ordered = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     ordered = ordered.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInArrow(partial(_format_batches, template, trained_role), SCHEMA)
+    return ordered.select("conv_id", "role", "text").mapInArrow(partial(_format_batches, template, trained_role, independent), SCHEMA)
 
 
-def _format_batches(template: Callable[[Turns], str], trained_role: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _format_batches(template: Callable[[Turns], str], trained_role: str, independent: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, position, formatter = object(), 0, None
     for batch in batches:
         rows = []
         for conv_id, role, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             if formatter is None or conv_id != current:
-                current, position, formatter = conv_id, 0, IncrementalFormatter(template)
+                current, position, formatter = conv_id, 0, IncrementalFormatter(template, independent)
             new, start, end, rewrites = formatter.add(role, text)
             rows.append((conv_id, position, formatter.template([]) + new if not position else new, start, end, role == trained_role and not rewrites, rewrites))
             position += 1

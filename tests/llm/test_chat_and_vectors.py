@@ -47,6 +47,29 @@ def test_templates_that_rewrite_history_are_marked(spark):
     assert [r.formatted for r in rows] == ["[chat](assistant) 0;", "(assistant) 1;"] and not any(r.rewrites_history for r in rows)
 
 
+def numbered(turns):
+    return "".join(f"{k}. {text}\n" for k, (_, text) in enumerate(turns))
+
+
+def last_forty(turns):
+    return counted(turns[-40:])
+
+
+def user_first(turns):
+    if turns and turns[0][0] != "user":
+        raise ValueError("a conversation begins with a user turn")
+    return counted(turns)
+
+
+def test_templates_get_the_whole_conversation(spark):
+    long = [(9, k, ("user", "assistant")[k % 2], f"made-up turn {k}") for k in range(60)]
+    given = [(role, text) for _, _, role, text in long]
+    for template in (numbered, user_first):
+        rows = formatted(spark, long, template=template)[9]
+        assert "".join(r.formatted for r in rows) == template(given) and not any(r.rewrites_history for r in rows)
+    assert [r.rewrites_history for r in formatted(spark, long, template=last_forty)[9]] == [k >= 40 for k in range(60)]
+
+
 def test_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = [rng.normal(0, 0.2, 24).round(3).tolist() for _ in range(700)]
