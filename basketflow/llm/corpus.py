@@ -25,3 +25,8 @@ def conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors: vec_id, embedding, label."""
     return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of evaluation items: item_id, text."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow.llm import corpus, language_model, mixing, near_duplicates, pieces, quality_neighbours, quality_rules, secrets, token_counts, vector_search
+from basketflow.llm import corpus, language_model, lexical_search, mixing, near_duplicates, pieces, quality_neighbours, quality_rules
+from basketflow.llm import secrets, token_counts, toxicity, vector_search, whitening
 
 
 def tokenizer_file(name: str, folder: str | None) -> str:
@@ -58,3 +59,22 @@ def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_groups(corpus.documents(spark, data_dir))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document, learned from confirmed toxic ones and unlabelled text."""
+    return toxicity.classify(corpus.documents(spark, data_dir), corpus.labels(spark, data_dir))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted common terms."""
+    return lexical_search.rank_documents(corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main components, in standard deviations.
+
+    deviation is null where it exceeds 64 bits.
+    """
+    found = whitening.whiten(corpus.embeddings(spark, data_dir))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
