@@ -10,14 +10,15 @@ lineage that produced it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketflow import schemas
-from basketflow.operators import affinity, baskets, carts, catalog, cleaning, reports
-from basketflow.sources import inputs
+from basketflow import __version__, schemas
+from basketflow.operators import affinity, audiences, baskets, carts, catalog, cleaning, journeys, reminders, reports
+from basketflow.operators.selection import largest_rows
+from basketflow.operators.skew import heavy_keys
+from basketflow.plans import export, history, ingest, refresh, replay, serving
+from basketflow.sources import incoming, inputs
 from basketflow.sources.tables import TableStore, workspace
 
 
@@ -31,8 +32,28 @@ def campaign_store(spark: SparkSession, data_dir: str) -> TableStore:
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean event table of ``data_dir`` as a lazy plan (no write)."""
-    return cleaning.clean_logs(inputs.raw_events(spark, data_dir))
+    """The clean event table of ``data_dir``: as stored, if it was made from the present raw log, else as a lazy plan."""
+    stored = _clean_as_stored(spark, data_dir)
+    return cleaning.clean_logs(inputs.raw_events(spark, data_dir)) if stored is None else stored
+
+
+def stored_clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean event table for jobs that read it several times; written only where none is stored for the present raw log."""
+    stored = _clean_as_stored(spark, data_dir)
+    return clean_logs(spark, data_dir) if stored is None else stored
+
+
+def _log_state(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever the raw log does, or the version of this library that cleaned it."""
+    return f"{__version__} {inputs.input_state(spark, inputs.table_path(data_dir, 'raw_events'))}"
+
+
+def _clean_as_stored(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    store = store_for(spark, data_dir)
+    made = store.last_record("clean_logs")
+    if made is None or made["input"] != _log_state(spark, data_dir) or not store.complete(made):
+        return None
+    return store.read_recorded(made, "clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
 def _profiles(spark, data_dir):
@@ -51,8 +72,10 @@ def _pairs(spark, data_dir):
 
 def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw log and store it as Parquet (partitioned by event type)."""
-    store = store_for(spark, data_dir)
-    store.write(cleaning.sized(clean_events(spark, data_dir)), "clean_logs", partition_by=["event_type"])
+    store, state = store_for(spark, data_dir), _log_state(spark, data_dir)
+    clean = cleaning.sized(cleaning.clean_logs(inputs.raw_events(spark, data_dir)))
+    path = store.write(clean, "clean_logs", partition_by=["event_type"])
+    store.record("clean_logs", {"input": state, "tables": {"clean_logs": path}})
     return store.read("clean_logs", schemas.CLEAN_SCHEMA).select(*schemas.CLEAN_COLUMNS)
 
 
@@ -114,7 +137,8 @@ def item_association_rules(spark, data_dir):
 
 
 def pair_lookup(spark, data_dir):
-    return baskets.pair_lookup(_pairs(spark, data_dir), inputs.decision_requests(spark, data_dir))
+    """Everything bought together with the requested items, from the published pairs."""
+    return baskets.lookup_partners(published(spark, data_dir, "bought_together"), inputs.decision_requests(spark, data_dir))
 
 
 # -- profiles ---------------------------------------------------------------
@@ -150,7 +174,8 @@ def brand_affinity_profiles(spark, data_dir):
 
 
 def profile_lookup(spark, data_dir):
-    return affinity.lookup_profiles(_profiles(spark, data_dir), inputs.decision_requests(spark, data_dir))
+    """The published profiles of the requested users."""
+    return affinity.lookup_profiles(published(spark, data_dir, "user_profiles"), inputs.decision_requests(spark, data_dir))
 
 
 # -- catalog ----------------------------------------------------------------
@@ -163,7 +188,8 @@ def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_lookup(spark, data_dir):
-    return catalog.lookup_products(_catalog(spark, data_dir), inputs.decision_requests(spark, data_dir))
+    """The published catalog entries of the requested items."""
+    return catalog.lookup_products(published(spark, data_dir, "product_catalog"), inputs.decision_requests(spark, data_dir))
 
 
 def catalog_conflicts(spark, data_dir):
@@ -189,8 +215,9 @@ def abandoned_carts(spark, data_dir):
 
 
 def _campaigns(spark, data_dir):
-    clean = clean_logs(spark, data_dir)  # parsed once, read by each part
-    return carts.assign_campaigns(carts.abandoned_carts(clean), affinity.user_profiles(clean))
+    clean = stored_clean_events(spark, data_dir)  # parsed once, read by each part
+    heavy = heavy_keys(carts.cart_rows(clean), "user_id")
+    return carts.assign_campaigns(carts.abandoned_carts(clean), affinity.user_profiles(clean), heavy)
 
 
 def assign_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,15 +234,15 @@ def campaign_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_campaign_batch(spark, data_dir):
-    clean = clean_events(spark, data_dir)
+    clean = stored_clean_events(spark, data_dir)
     return carts.capped_campaign_batch(clean, affinity.user_profiles(clean), 200000)
 
 
 def recommend_campaign(spark, data_dir):
-    clean = clean_logs(spark, data_dir)
-    return carts.recommend(
-        inputs.decision_requests(spark, data_dir), affinity.user_profiles(clean), catalog.product_catalog(clean)
-    )
+    """Answer every decision request from the published profiles and catalog."""
+    requests = inputs.decision_requests(spark, data_dir)
+    profiles, products = (published(spark, data_dir, name) for name in ("user_profiles", "product_catalog"))
+    return carts.recommend(requests, profiles, products, heavy_keys(requests, "user_id"), heavy_keys(requests, "item_id"))
 
 
 def request_decision_counts(spark, data_dir):
@@ -223,10 +250,10 @@ def request_decision_counts(spark, data_dir):
 
 
 def campaign_vs_catalog_disagreement(spark, data_dir):
-    clean = clean_logs(spark, data_dir)
-    profiles = affinity.user_profiles(clean)
-    campaigns = carts.assign_campaigns(carts.abandoned_carts(clean), profiles)
-    return carts.campaign_vs_catalog(campaigns, profiles, catalog.product_catalog(clean))
+    clean = stored_clean_events(spark, data_dir)
+    profiles, heavy = affinity.user_profiles(clean), heavy_keys(carts.cart_rows(clean), "user_id")
+    campaigns = carts.assign_campaigns(carts.abandoned_carts(clean), profiles, heavy)
+    return carts.campaign_vs_catalog(campaigns, profiles, catalog.product_catalog(clean), heavy)
 
 
 def abandonment_rate_by_category(spark, data_dir):
@@ -234,8 +261,9 @@ def abandonment_rate_by_category(spark, data_dir):
 
 
 def abandoned_cart_value_by_campaign(spark, data_dir):
-    clean = clean_events(spark, data_dir)
-    return carts.abandoned_value_by_campaign(clean, affinity.user_profiles(clean))
+    clean = stored_clean_events(spark, data_dir)
+    heavy = heavy_keys(carts.cart_rows(clean), "user_id")
+    return carts.abandoned_value_by_campaign(clean, affinity.user_profiles(clean), heavy)
 
 
 # -- reports ----------------------------------------------------------------
@@ -261,7 +289,7 @@ def category_revenue(spark, data_dir):
 
 
 def user_activity_summary(spark, data_dir):
-    return reports.user_activity_summary(clean_logs(spark, data_dir))
+    return reports.user_activity_summary(stored_clean_events(spark, data_dir))
 
 
 def multi_user_sessions(spark, data_dir):
@@ -273,7 +301,7 @@ def device_tier_breakdown(spark, data_dir):
 
 
 def referrer_conversion(spark, data_dir):
-    return reports.referrer_conversion(clean_logs(spark, data_dir))
+    return reports.referrer_conversion(stored_clean_events(spark, data_dir))
 
 
 def repeat_purchases(spark, data_dir):
@@ -306,53 +334,71 @@ def campaign_run_from_csv(spark: SparkSession, csv_path: str) -> DataFrame:
 
 def publish_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish profiles, the top 50,000 pairs and the catalog; report their sizes."""
-    from basketflow.plans.serving import publish_serving as publish
-
-    clean = clean_events(spark, data_dir)
-    return publish(
+    clean = stored_clean_events(spark, data_dir)
+    return serving.publish_serving(
         store_for(spark, data_dir),
         affinity.user_profiles(clean),
-        baskets.item_pairs(clean),
+        item_pairs(spark, data_dir),
         catalog.product_catalog(clean),
         50000,
+        _log_state(spark, data_dir),
     )
 
 
+def published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A serving table as published; it is published first where it doesn't reflect the present raw log."""
+    store, state = store_for(spark, data_dir), _log_state(spark, data_dir)
+    if not serving.is_published(store, name, state):
+        if name == "user_profiles":
+            serving.publish_table(store, name, _profiles(spark, data_dir), state)
+        elif name == "product_catalog":
+            serving.publish_table(store, name, _catalog(spark, data_dir), state)
+        elif name == "bought_together":
+            serving.publish_bought_together(store, item_pairs(spark, data_dir), state)
+        else:
+            publish_serving(spark, data_dir)
+    return serving.read_serving(store, name)
+
+
 def verify_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures of the outputs last stored by the campaign run.
 
-    Reads only stored tables; when none exist yet for this data folder the
-    campaign run is executed first so that there is something to verify.
+    Where that run has never finished for this data folder, it runs first.
+    After a finished run nothing is recomputed: a missing output is an error.
     """
-    from basketflow.plans.campaign_run import run_campaign
-    from basketflow.plans.serving import verify_outputs as verify
-
     store = campaign_store(spark, data_dir)
-    if not all(store.exists(n) for n in ("clean_logs", "item_pairs", "user_profiles", "campaigns")):
-        run_campaign(store, inputs.raw_events(spark, data_dir))
-    return verify(store)
+    if store.last_record("campaign_run") is None:
+        end_to_end_campaign_run(spark, data_dir)
+    return serving.verify_outputs(store)
 
 
-def batched_serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the published serving tables as documents in batches of 1,000."""
-    from basketflow.plans.serving import JsonFolderStore, export_batched, read_serving
-
-    store = store_for(spark, data_dir)
+def batched_serving_export(spark: SparkSession, data_dir: str, documents: export.DocumentStore) -> DataFrame:
+    """Publish the serving tables and send every row to a document store, in batches of at most 1,000."""
     publish_serving(spark, data_dir)
-    # A folder of its own for each export: what an earlier one left is never mixed in.
-    folder = f"{store.root}/documents/{uuid.uuid4().hex}"
-    tables = {name: read_serving(store, name) for name in ("user_profiles", "item_pairs", "product_catalog")}
-    store.write(export_batched(spark, tables, JsonFolderStore(folder), 1000), "export_counts")  # exports once, here
-    return store.read("export_counts")
+    store = store_for(spark, data_dir)
+    return export.export_tables({name: serving.read_serving(store, name) for name in serving.SERVING_TABLES}, documents)
+
+
+def document_store_sync(spark: SparkSession, data_dir: str, documents: export.DocumentStore) -> DataFrame:
+    """Take in delivered files and send the document store only what they change in the serving tables."""
+    store, _ = _ingested(spark, data_dir)
+    old = {name: published(spark, data_dir, name) for name in serving.SERVING_TABLES}
+    base, state = stored_clean_events(spark, data_dir), _log_state(spark, data_dir)
+    store.write(baskets.item_pairs(ingest.all_clean_events(store, base)), "refreshed_item_pairs")
+    pairs = store.read("refreshed_item_pairs", schemas.ITEM_PAIRS_SCHEMA)
+    new = {
+        "user_profiles": refresh.refresh(store, refresh.PROFILES, base, state),
+        "item_pairs": largest_rows(pairs, "pair_count", ["item_1", "item_2"], 50000),
+        "product_catalog": refresh.refresh(store, refresh.CATALOG, base, state),
+    }
+    return export.sync_documents(store, old, new, documents)
 
 
 # -- delivered files ---------------------------------------------------------
 
 def _ingested(spark: SparkSession, data_dir: str):
-    from basketflow.plans.ingest import ingest
-
     store = store_for(spark, data_dir)
-    return store, ingest(store, inputs.incoming_lines(spark, data_dir))
+    return store, ingest.ingest(store, inputs.incoming_lines(spark, data_dir))
 
 
 def ingest_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,58 +408,45 @@ def ingest_incoming_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incoming_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable lines of the delivered files, stored beside the clean table."""
-    from basketflow.plans.ingest import QUARANTINE_SCHEMA
-    from basketflow.sources import incoming
-
     store = store_for(spark, data_dir)
     parsed = incoming.parse_lines(inputs.incoming_lines(spark, data_dir))
     store.write(incoming.quarantine(parsed), "incoming_line_quarantine_all")
-    return store.read("incoming_line_quarantine_all", QUARANTINE_SCHEMA)
+    return store.read("incoming_line_quarantine_all", ingest.QUARANTINE_SCHEMA)
 
 
 def incoming_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    from basketflow.plans.ingest import clean_records
-    from basketflow.sources import incoming
-
     lines = inputs.incoming_lines(spark, data_dir)
     parsed = incoming.parse_lines(lines)
-    kept = clean_records(incoming.records(parsed))
+    kept = ingest.clean_records(incoming.records(parsed))
     return incoming.file_report(lines, parsed, kept)
 
 
 def profiles_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh stored profiles for the users touched by the delivered files."""
-    from basketflow.plans.ingest import refresh_profiles
-
     store, _ = _ingested(spark, data_dir)
-    return refresh_profiles(store, clean_events(spark, data_dir))
+    return refresh.refresh(store, refresh.PROFILES, clean_events(spark, data_dir), _log_state(spark, data_dir))
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored catalog for the items touched by the delivered files."""
-    from basketflow.plans.ingest import refresh_catalog
-
     store, _ = _ingested(spark, data_dir)
-    return refresh_catalog(store, clean_events(spark, data_dir))
+    return refresh.refresh(store, refresh.CATALOG, clean_events(spark, data_dir), _log_state(spark, data_dir))
 
 
 def profile_changes_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose top three change once the delivered files are counted."""
-    from basketflow.plans.ingest import profile_changes
-
     before = affinity.user_profiles(clean_events(spark, data_dir))
-    after = profiles_upsert(spark, data_dir)
-    return profile_changes(before, after)
+    return ingest.profile_changes(before, profiles_upsert(spark, data_dir))
 
 
 def nightly_campaign_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in delivered files, refresh the profiles and add campaigns for carts they leave abandoned."""
-    from basketflow.plans.ingest import refresh_profiles
     from basketflow.plans.nightly import add_nightly_campaigns
 
     store, _ = _ingested(spark, data_dir)
-    base = clean_logs(spark, data_dir)
-    return add_nightly_campaigns(store, base, refresh_profiles(store, base))
+    base = stored_clean_events(spark, data_dir)
+    profiles = refresh.refresh(store, refresh.PROFILES, base, _log_state(spark, data_dir))
+    return add_nightly_campaigns(store, base, profiles)
 
 
 # -- sketches, visits, graph and itemsets ----------------------------------
@@ -472,6 +505,51 @@ def frequent_itemsets(spark, data_dir):
     return itemsets.frequent_itemsets(clean_events(spark, data_dir))
 
 
+# -- audiences, journeys and reminders ------------------------------------------
+
+def weekly_user_retention(spark, data_dir):
+    return audiences.weekly_retention(clean_events(spark, data_dir))
+
+
+def category_audience_overlap(spark, data_dir):
+    return audiences.category_overlap(clean_events(spark, data_dir))
+
+
+def category_paths_to_purchase(spark, data_dir):
+    return journeys.category_paths(stored_clean_events(spark, data_dir))
+
+
+def cart_to_purchase_time(spark, data_dir):
+    return journeys.cart_to_purchase_time(stored_clean_events(spark, data_dir))
+
+
+def price_drop_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abandoned carts whose item now costs less and was never bought by the user, in any source."""
+    store, _ = _ingested(spark, data_dir)
+    log = stored_clean_events(spark, data_dir)
+    raw_feed = inputs.live_feed(spark, data_dir).where(cleaning.keep_condition())
+    store.write(cleaning.typed(raw_feed, keep=("arrived_at",)), "live_feed")
+    feed = store.read("live_feed")
+    known = ingest.all_clean_events(store, log).unionByName(feed.drop("arrived_at"))
+    return reminders.price_drop_reminders(carts.abandoned_carts(log), feed, known.where("event_type = 'purchase'"))
+
+
+def event_history_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one clean history of the log, the delivered files and the live feed, by day, with every event once."""
+    delivered = incoming.records(incoming.parse_lines(inputs.incoming_lines(spark, data_dir)))
+    sources = [inputs.raw_events(spark, data_dir), delivered, inputs.live_feed(spark, data_dir)]
+    return history.build_history(store_for(spark, data_dir), sources)
+
+
+def published_decision_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every decision request from the profiles and the catalog published on the day it was made."""
+    store, _ = _ingested(spark, data_dir)
+    requests = inputs.decision_requests(spark, data_dir)
+    dates = [row.day for row in requests.select(reports.utc_date("requested_at").alias("day")).distinct().collect()]
+    replay.publish_daily(store, ingest.all_clean_events(store, stored_clean_events(spark, data_dir)), dates)
+    return replay.replay_decisions(store, requests)
+
+
 # -- streaming ---------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, data_dir: str, name: str, start, source: str = "raw"):
@@ -566,21 +644,21 @@ def unified_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per customer, over all spellings of its id and its guest ids."""
     from basketflow.operators import customers
 
-    return customers.unified_profiles(clean_logs(spark, data_dir))
+    return customers.unified_profiles(stored_clean_events(spark, data_dir))
 
 
 def favourite_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether carts in a favourite category recover better, per discount, in past messages."""
     from basketflow.operators import backtests
 
-    return backtests.favourite_rule(clean_logs(spark, data_dir), inputs.recovery_outcomes(spark, data_dir))
+    return backtests.favourite_rule(stored_clean_events(spark, data_dir), inputs.recovery_outcomes(spark, data_dir))
 
 
 def pair_recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether 'bought together' items foretell baskets from 25 October 2025 on better than best sellers."""
     from basketflow.operators import backtests
 
-    return backtests.pair_recommendations(clean_logs(spark, data_dir), F.lit("2025-10-25 00:00:00+00:00").cast("timestamp"))
+    return backtests.pair_recommendations(stored_clean_events(spark, data_dir), F.lit("2025-10-25 00:00:00+00:00").cast("timestamp"))
 
 
 # -- learned scores and choices -------------------------------------------------

@@ -33,6 +33,11 @@ def user_category_scores(clean: DataFrame, weights: Mapping[str, int] = DEFAULT_
     return interest_scores(clean, "category", weights)
 
 
+def added_scores(scores: DataFrame) -> DataFrame:
+    """Scores per (user, category) summed up over several sets of events."""
+    return scores.groupBy("user_id", "category").agg(F.sum("score").alias("score"))
+
+
 def rank_within_user(scores: DataFrame, field: str = "category") -> DataFrame:
     """Position of each value within its user: score desc, then value asc; ties differ."""
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc(field))
@@ -55,6 +60,11 @@ def profiles_from_scores(scores: DataFrame, field: str, n: int, out: str) -> Dat
     )
 
 
+def profiles_of_scores(scores: DataFrame, n: int = 3) -> DataFrame:
+    """Each user's n favourite categories, from scores per (user, category)."""
+    return profiles_from_scores(scores, "category", n, "top_categories")
+
+
 def top_n_profiles(
     clean: DataFrame,
     field: str,

@@ -133,10 +133,9 @@ def association_rules(clean: DataFrame, pairs: DataFrame | None = None) -> DataF
     )
 
 
-def pair_lookup(pairs: DataFrame, item_ids: DataFrame) -> DataFrame:
-    """All pairs that have a requested item on either side, read from that item."""
-    wanted = item_ids.select("item_id").where(F.col("item_id").isNotNull()).distinct()
-    return both_directions(pairs).join(wanted, "item_id", "left_semi")
+def lookup_partners(partners: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of a pair table read from both sides (:func:`both_directions`) whose item is named in ``keys``."""
+    return partners.join(keys.select("item_id").where(F.col("item_id").isNotNull()), "item_id", "left_semi")
 
 
 PURCHASE_BASKETS_SQL = "SELECT DISTINCT session_id, item_id FROM clean WHERE event_type = 'purchase'"

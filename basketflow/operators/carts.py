@@ -3,9 +3,10 @@
 Abandonment is a left anti equi-join on (user, session, item) against the
 distinct purchase keys; both sides are hash-partitioned by the same three
 keys, so the distinct on the purchase side adds no extra shuffle. Profile
-joins are plain equi-joins on user_id: profiles grow with the user base and
-are not broadcast by default; a kiosk account that holds a large share of
-the carts is split by adaptive skew-join handling at run time.
+joins are equi-joins on user_id: profiles grow with the user base and are not
+broadcast by default. A kiosk account may hold a large share of the carts, and a
+best-seller of the requests; callers pass such keys as ``heavy`` (see
+:mod:`basketflow.operators.skew`), and their rows are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.scoring import campaign_label, favourite_names, is_favourite
 from basketflow.operators.affinity import profile_names
+from basketflow.operators.selection import first_rows
+from basketflow.operators.skew import heavy_keys, join_sliced
 from basketflow.schemas import PRODUCT_NOT_FOUND, PROFILE_NOT_FOUND
 
 CART_KEYS = ("user_id", "session_id", "item_id")
@@ -59,46 +62,51 @@ def abandoned_carts(clean: DataFrame, carts: DataFrame | None = None) -> DataFra
     return carts.join(purchase_keys(clean), list(CART_KEYS), "left_anti")
 
 
-def label_carts(carts: DataFrame, profiles: DataFrame, category: str = "category") -> DataFrame:
+def label_carts(
+    carts: DataFrame, profiles: DataFrame, category: str = "category", heavy: DataFrame | None = None
+) -> DataFrame:
     """Adds campaign_type from the user's favourite names and the given category column."""
     names = profile_names(profiles).withColumnRenamed("profile_user_id", "user_id")
-    joined = carts.join(names, "user_id", "left")
+    joined = join_sliced(carts, names, "user_id", heavy)
     flag = is_favourite(F.coalesce("top_category_names", F.array().cast("array<string>")), F.col(category))
     return joined.withColumn("campaign_type", campaign_label(flag)).drop("top_category_names")
 
 
-def assign_campaigns(abandoned: DataFrame, profiles: DataFrame) -> DataFrame:
+def assign_campaigns(abandoned: DataFrame, profiles: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """High_Discount when the cart event's category is a favourite, else Standard_Reminder."""
-    return label_carts(abandoned, profiles).select(*CART_KEYS, "category", "campaign_type")
+    return label_carts(abandoned, profiles, heavy=heavy).select(*CART_KEYS, "category", "campaign_type")
 
 
 def capped_campaign_batch(clean: DataFrame, profiles: DataFrame, n: int = 200000) -> DataFrame:
     """Campaigns for the first n distinct carts by (user, session, item), cut before the purchase check."""
-    batch = distinct_carts(clean).orderBy(*CART_KEYS).limit(n)
+    batch = first_rows(distinct_carts(clean), list(CART_KEYS), n)
     abandoned = batch.join(purchase_keys(clean), list(CART_KEYS), "left_anti")
-    return assign_campaigns(abandoned, profiles)
+    return assign_campaigns(abandoned, profiles, heavy_keys(batch, "user_id"))
 
 
-def recommend(requests: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+def recommend(
+    requests: DataFrame,
+    profiles: DataFrame,
+    catalog: DataFrame,
+    heavy_users: DataFrame | None = None,
+    heavy_items: DataFrame | None = None,
+) -> DataFrame:
     """Campaign or lookup error for every request row, using the catalog's category."""
-    p = profiles.select(
-        F.col("user_id").alias("_p_user"), favourite_names("top_categories").alias("_names"), F.lit(True).alias("_has_p")
-    )
-    c = catalog.select(
-        F.col("item_id").alias("_c_item"),
-        F.col("category").alias("_cat"),
-        F.col("brand").alias("_brand"),
-        F.lit(True).alias("_has_c"),
-    )
-    j = requests.join(p, requests["user_id"] == p["_p_user"], "left").join(
-        c, requests["item_id"] == c["_c_item"], "left"
-    )
+    p = profiles.select("user_id", favourite_names("top_categories").alias("_names"), F.lit(True).alias("_has_p"))
+    c = catalog.select("item_id", F.col("category").alias("_cat"), F.col("brand").alias("_brand"), F.lit(True).alias("_has_c"))
+    with_profiles = join_sliced(requests, p, "user_id", heavy_users)
+    return decisions(join_sliced(with_profiles, c, "item_id", heavy_items))
+
+
+def decisions(found: DataFrame, *more: str) -> DataFrame:
+    """Answers from requests with what was found for them: _names if _has_p, _cat and _brand if _has_c."""
     error = F.when(F.col("_has_p").isNull(), F.lit(PROFILE_NOT_FOUND)).when(
         F.col("_has_c").isNull(), F.lit(PRODUCT_NOT_FOUND)
     )
     ok = error.isNull()
-    return j.select(
+    return found.select(
         "request_id",
+        *more,
         "user_id",
         "item_id",
         F.when(ok, F.col("_cat")).alias("item_category"),
@@ -109,12 +117,14 @@ def recommend(requests: DataFrame, profiles: DataFrame, catalog: DataFrame) -> D
     )
 
 
-def campaign_vs_catalog(campaigns: DataFrame, profiles: DataFrame, catalog: DataFrame) -> DataFrame:
+def campaign_vs_catalog(
+    campaigns: DataFrame, profiles: DataFrame, catalog: DataFrame, heavy: DataFrame | None = None
+) -> DataFrame:
     """Carts whose label changes when the catalog's category replaces the cart's own."""
     c = catalog.select("item_id", F.col("category").alias("catalog_category"))
     with_cat = campaigns.join(c, "item_id", "left")
     relabelled = label_carts(
-        with_cat.withColumnRenamed("campaign_type", "batch_label"), profiles, category="catalog_category"
+        with_cat.withColumnRenamed("campaign_type", "batch_label"), profiles, "catalog_category", heavy
     ).withColumnRenamed("campaign_type", "catalog_label")
     return relabelled.where(F.col("batch_label") != F.col("catalog_label")).select(
         "user_id",
@@ -138,9 +148,9 @@ def abandonment_rate(clean: DataFrame) -> DataFrame:
     return g.select("category", "carts", "abandoned", (F.col("abandoned") / F.col("carts")).alias("rate"))
 
 
-def abandoned_value_by_campaign(clean: DataFrame, profiles: DataFrame) -> DataFrame:
+def abandoned_value_by_campaign(clean: DataFrame, profiles: DataFrame, heavy: DataFrame | None = None) -> DataFrame:
     """Number, priced number and total price of abandoned carts per campaign type."""
-    labelled = label_carts(abandoned_carts(clean), profiles)
+    labelled = label_carts(abandoned_carts(clean), profiles, heavy=heavy)
     return labelled.groupBy("campaign_type").agg(
         F.count(F.lit(1)).alias("carts"),
         F.count("cart_price").alias("priced"),

@@ -17,19 +17,32 @@ def earliest(value: str, *then: str) -> Column:
     return F.struct(ts.isNull().alias("_late"), ts.alias("_ts"), *[F.col(c) for c in then], F.col(value).alias("v"))
 
 
-def product_catalog(clean: DataFrame) -> DataFrame:
-    """One (category, brand) per item from events that carry a category.
+def earliest_labels(clean: DataFrame) -> DataFrame:
+    """Per item, its earliest category and, independently, its earliest non-NULL brand, each with its time.
 
-    The category is the earliest event's; the brand, independently, is the
-    earliest non-NULL brand among those events.
+    Only events that carry a category count.
     """
     cat = clean.where(F.col("category").isNotNull())
     return cat.groupBy("item_id").agg(
-        F.min(earliest("category")).getField("v").alias("category"),
-        F.min(F.when(F.col("brand").isNotNull(), earliest("brand"))).getField("v").alias("brand"),
+        F.min(earliest("category")).alias("first_category"),
+        F.min(F.when(F.col("brand").isNotNull(), earliest("brand"))).alias("first_brand"),
     )
 
 
+def earlier_labels(labels: DataFrame) -> DataFrame:
+    """The earliest of the labels that several sets of events gave."""
+    return labels.groupBy("item_id").agg(F.min("first_category").alias("first_category"), F.min("first_brand").alias("first_brand"))
+
+
+def catalog_of_labels(labels: DataFrame) -> DataFrame:
+    return labels.select("item_id", F.col("first_category.v").alias("category"), F.col("first_brand.v").alias("brand"))
+
+
+def product_catalog(clean: DataFrame) -> DataFrame:
+    """One (category, brand) per item from events that carry a category."""
+    return catalog_of_labels(earliest_labels(clean))
+
+
 def lookup_products(catalog: DataFrame, keys: DataFrame) -> DataFrame:
     """Catalog rows of the items named in ``keys`` (exact match, NULL matches nothing)."""
     return catalog.join(keys.select("item_id").where(F.col("item_id").isNotNull()), "item_id", "left_semi")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from basketflow import schemas
 from basketflow.operators import affinity, baskets, carts, catalog, cleaning, reports
+from basketflow.operators.skew import heavy_keys
 from basketflow.plans.serving import publish_serving
 from basketflow.sources.tables import TableStore
 
@@ -35,7 +36,8 @@ def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) ->
 
     ``raw`` is the nine-column raw log (already checked by name). Returns the
     stored campaign table; its row count per campaign type is stored beside it.
-    Rebalancing before each write gives few files of even size.
+    Rebalancing before each write gives few files of even size. A record of the
+    finished run names the versions of its outputs.
     """
     store.write(cleaning.sized(cleaning.clean_logs(raw)), "clean_logs", partition_by=["event_type"])
     clean = read_clean(store)
@@ -45,8 +47,8 @@ def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) ->
     store.write(catalog.product_catalog(clean).hint("rebalance"), "product_catalog", fmt="json")
 
     profiles = store.read("user_profiles", schemas.USER_PROFILES_SCHEMA, fmt="json")
-    campaigns = carts.assign_campaigns(carts.abandoned_carts(clean), profiles)
-    stored = store_campaigns(store, campaigns)
+    heavy = heavy_keys(carts.cart_rows(clean), "user_id")
+    stored = store_campaigns(store, carts.assign_campaigns(carts.abandoned_carts(clean), profiles, heavy))
 
     publish_serving(
         store,
@@ -55,4 +57,6 @@ def run_campaign(store: TableStore, raw: DataFrame, pair_limit: int = 50000) ->
         store.read("product_catalog", schemas.PRODUCT_CATALOG_SCHEMA, fmt="json"),
         pair_limit,
     )
+    outputs = ("clean_logs", "item_pairs", "user_profiles", "product_catalog", "campaigns", "campaign_counts")
+    store.record("campaign_run", {"tables": {name: store.current_path(name) for name in outputs}})
     return stored

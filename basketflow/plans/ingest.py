@@ -1,17 +1,12 @@
-"""Ingest of delivered CSV files and key-wise refresh of profiles and catalog.
+"""Ingest of delivered CSV files.
 
 Each ingest run first commits the names of the new files as a batch, then
 appends their bad lines to the quarantine and their cleaned records to the
 clean event table under the same batch name (see
 :class:`TableStore.append_batch`). A run stopped part-way leaves a batch whose
 files are known; the next run completes it and writes only what is missing, so
-nothing is lost or doubled. Single writer per table is assumed.
-
-Profiles and catalog are refreshed by key: only the users (items) that occur
-in appended records are recomputed, over all events, and the stored table
-is replaced by a new version holding the untouched rows plus the recomputed
-ones. Readers see the old or the new version; repeating the refresh for the
-same files yields the same table.
+nothing is lost or doubled. Single writer per table is assumed. Profiles and
+catalog follow by :mod:`basketflow.plans.refresh`.
 """
 
 from __future__ import annotations
@@ -23,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow import schemas
-from basketflow.operators import affinity, catalog, cleaning
+from basketflow.operators import cleaning
 from basketflow.sources import incoming
 from basketflow.sources.tables import TableStore
 
@@ -83,32 +78,6 @@ def all_clean_events(store: TableStore, base: DataFrame) -> DataFrame:
     return base.select(*schemas.CLEAN_COLUMNS).unionByName(appended(store).select(*schemas.CLEAN_COLUMNS))
 
 
-def _refresh(store: TableStore, name: str, schema, fmt: str, key: str, build, base: DataFrame) -> DataFrame:
-    events = all_clean_events(store, base)
-    if not store.exists(name):
-        store.write(build(base), name, fmt=fmt)
-    stored = store.read(name, schema, fmt=fmt)
-    touched = appended(store).select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    recomputed = build(events.join(touched, key, "left_semi"))
-    merged = stored.join(touched, key, "left_anti").unionByName(recomputed.select(*schema.fieldNames()))
-    store.write(merged, name, fmt=fmt)
-    return store.read(name, schema, fmt=fmt)
-
-
-def refresh_profiles(store: TableStore, base: DataFrame) -> DataFrame:
-    """Bring the stored profiles up to date with the appended records (merge by user_id)."""
-    return _refresh(
-        store, "user_profiles", schemas.USER_PROFILES_SCHEMA, "json", "user_id", affinity.user_profiles, base
-    )
-
-
-def refresh_catalog(store: TableStore, base: DataFrame) -> DataFrame:
-    """Bring the stored catalog up to date with the appended records (merge by item_id)."""
-    return _refresh(
-        store, "product_catalog", schemas.PRODUCT_CATALOG_SCHEMA, "json", "item_id", catalog.product_catalog, base
-    )
-
-
 def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Users whose ranked top categories differ between two profile tables."""
     b = before.select("user_id", F.col("top_categories").alias("before"))

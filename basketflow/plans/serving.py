@@ -1,106 +1,141 @@
-"""Serving tables: publication, verification and batched export.
-
-Serving tables are stored as versioned Parquet laid out for key lookups:
-range-partitioned and sorted by their lookup key, so a point or small-range
-filter on the key reads few files and few row groups (Parquet min/max
-statistics prune the rest). Publication replaces each table as a whole; a
-reader sees the previous or the new version, never a mix or an empty table.
+"""Serving tables: publication, lookups and verification.
+
+Each serving table is stored for lookups by key: range-partitioned and sorted
+by it, with a Bloom filter on it, so a lookup of a few keys reads only the row
+groups that hold them. A table is published by a record that names its new
+version; a reader sees the previous or the new version as a whole, never a mix
+or an empty table. The record also names the state of the log that the table
+was made from, which tells whether it is up to date.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from typing import Any
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketflow import schemas
-from basketflow.operators.baskets import top_pairs
+from basketflow.operators.baskets import both_directions
+from basketflow.operators.selection import largest_rows
 from basketflow.sources.tables import MissingTable, TableStore
 
 SERVING_TABLES = ("user_profiles", "item_pairs", "product_catalog")
 
-# Lookup layout of each serving table: (stored name, schema, key columns).
+# The full pair table read from either item, for lookups of everything bought with an item.
+BOUGHT_TOGETHER = "bought_together"
+BOUGHT_TOGETHER_SCHEMA = T.StructType(
+    [
+        T.StructField("item_id", T.StringType(), True),
+        T.StructField("other_item_id", T.StringType(), True),
+        T.StructField("pair_count", T.LongType(), True),
+    ]
+)
+
+# Schema of each serving table, and the keys of its stored copies: one copy for each way to look it up.
 SERVING_LAYOUT = {
-    "user_profiles": ("serving/user_profiles", schemas.USER_PROFILES_SCHEMA, ("user_id",)),
-    "item_pairs": ("serving/item_pairs", schemas.ITEM_PAIRS_SCHEMA, ("item_1", "item_2")),
-    "product_catalog": ("serving/product_catalog", schemas.PRODUCT_CATALOG_SCHEMA, ("item_id",)),
+    "user_profiles": (schemas.USER_PROFILES_SCHEMA, (("user_id",),)),
+    "item_pairs": (schemas.ITEM_PAIRS_SCHEMA, (("item_1", "item_2"), ("item_2", "item_1"))),
+    "product_catalog": (schemas.PRODUCT_CATALOG_SCHEMA, (("item_id",),)),
+    BOUGHT_TOGETHER: (BOUGHT_TOGETHER_SCHEMA, (("item_id", "other_item_id"),)),
 }
-# A second copy of the pair table, laid out for lookups by the second item.
-PAIRS_BY_SECOND_ITEM = "serving/item_pairs_by_item_2"
 
 
-def cluster_by_key(df: DataFrame, keys: tuple[str, ...] | list[str]) -> DataFrame:
+def cluster_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Range-partition and sort by the lookup key (file-level clustering for pruning)."""
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def publish_table(store: TableStore, name: str, df: DataFrame, log_state: str | None = None) -> DataFrame:
+    """Replace one serving table, in all its copies at once, and return it as stored.
+
+    ``log_state`` tells what the table was made from; see :func:`is_published`.
+    """
+    schema, layouts = SERVING_LAYOUT[name]
+    source, tables = df.select(*schema.fieldNames()), {}
+    for keys in layouts:
+        options = {f"parquet.bloom.filter.enabled#{keys[0]}": "true"}
+        tables[keys[0]] = store.write(cluster_by_key(source, keys), f"serving/{name}/by_{keys[0]}", options=options)
+        source = store.read(f"serving/{name}/by_{keys[0]}", schema)
+    store.record(f"serving_{name}", {"log": log_state, "tables": tables})
+    return read_serving(store, name)
+
+
+def is_published(store: TableStore, name: str, log_state: str) -> bool:
+    """Whether the serving table stands and was made from the log in this state."""
+    record = store.last_record(f"serving_{name}")
+    return record is not None and record["log"] == log_state and store.complete(record)
+
+
 def publish_serving(
     store: TableStore,
     profiles: DataFrame,
     pairs: DataFrame,
     catalog: DataFrame,
     pair_limit: int = 50000,
+    log_state: str | None = None,
 ) -> DataFrame:
-    """Replace the three serving tables and report the rows each now holds."""
-    sources = {
-        "user_profiles": profiles,
-        "item_pairs": top_pairs(pairs, pair_limit),
-        "product_catalog": catalog,
-    }
-    for name, df in sources.items():
-        stored, schema, keys = SERVING_LAYOUT[name]
-        store.write(cluster_by_key(df.select(*schema.fieldNames()), keys), stored)
-        if name == "item_pairs":
-            store.write(cluster_by_key(store.read(stored, schema), ("item_2", "item_1")), PAIRS_BY_SECOND_ITEM)
+    """Replace the three serving tables and report the rows each now holds.
+
+    ``pairs`` is the full pair table as stored; the most frequent ``pair_limit`` of it are published.
+    """
+    top = largest_rows(pairs, "pair_count", ["item_1", "item_2"], pair_limit)
     counts = [
-        read_serving(store, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table"), "row_count")
-        for name in SERVING_TABLES
+        publish_table(store, name, df, log_state).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table"), "row_count")
+        for name, df in zip(SERVING_TABLES, (profiles, top, catalog), strict=True)
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_bought_together(store: TableStore, pairs: DataFrame, log_state: str | None = None) -> DataFrame:
+    """Publish the full pair table for lookups by either item."""
+    return publish_table(store, BOUGHT_TOGETHER, both_directions(pairs), log_state)
 
 
-def read_serving(store: TableStore, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Chosen columns of a whole serving table, with its declared types."""
-    stored, schema, _ = SERVING_LAYOUT[name]
-    df = store.read(stored, schema)
+def read_serving(store: TableStore, name: str, columns: list[str] | None = None, key: str | None = None) -> DataFrame:
+    """Chosen columns of a whole serving table, with its declared types, from the copy laid out for ``key``."""
+    schema, layouts = SERVING_LAYOUT[name]
+    record = store.last_record(f"serving_{name}")
+    if record is None:
+        raise MissingTable(f"serving table '{name}' was never published under {store.root}")
+    df = store.read_recorded(record, key or layouts[0][0], schema)
     return df.select(*columns) if columns else df
 
 
+def lookup(store: TableStore, name: str, keys: Sequence[str], key: str | None = None) -> DataFrame:
+    """Rows of a serving table with one of a few keys.
+
+    Each key is an equality of its own, which Parquet checks against the Bloom
+    filter of every row group. For many keys, join with :func:`read_serving`.
+    """
+    column = key or SERVING_LAYOUT[name][1][0][0]
+    wanted = reduce(or_, [F.col(column) == k for k in keys], F.lit(False))
+    return read_serving(store, name, key=column).where(wanted)
+
+
 def lookup_pairs(store: TableStore, item: str, other: str | None = None) -> DataFrame:
     """Published pairs holding ``item`` on either side, or the one pair (item, other)."""
     if other is not None:
         a, b = sorted([item, other])
-        return read_serving(store, "item_pairs").where((F.col("item_1") == a) & (F.col("item_2") == b))
-    first = read_serving(store, "item_pairs").where(F.col("item_1") == item)
-    second = store.read(PAIRS_BY_SECOND_ITEM, schemas.ITEM_PAIRS_SCHEMA).where(F.col("item_2") == item)
-    return first.unionByName(second)
+        return lookup(store, "item_pairs", [a]).where(F.col("item_2") == b)
+    return lookup(store, "item_pairs", [item]).unionByName(lookup(store, "item_pairs", [item], "item_2"))
 
 
 def verify_outputs(store: TableStore) -> DataFrame:
-    """Headline figures of the stored outputs, read back without recomputing anything."""
-    required = {
-        "clean_logs": None,
-        "item_pairs": schemas.ITEM_PAIRS_SCHEMA,
-        "user_profiles": schemas.USER_PROFILES_SCHEMA,
-        "campaigns": schemas.CAMPAIGNS_SCHEMA,
-    }
-    missing = [n for n in required if not store.exists(n)]
-    if missing:
-        raise MissingTable(
-            f"cannot verify outputs: stored table(s) {', '.join(missing)} missing under {store.root}; "
-            "run the campaign job first"
-        )
-    clean = store.read("clean_logs", schemas.CLEAN_SCHEMA)
-    pairs = store.read("item_pairs", required["item_pairs"])
-    profiles = store.read("user_profiles", required["user_profiles"], fmt="json")
-    campaigns = store.read("campaigns", required["campaigns"])
+    """Headline figures of what the last finished campaign run stored, without recomputing anything.
+
+    Raises MissingTable if no run has finished, or if one of its outputs is gone.
+    """
+    run = store.last_record("campaign_run")
+    if run is None:
+        raise MissingTable(f"cannot verify outputs: no finished campaign run under {store.root}; results are missing")
+    clean = store.read_recorded(run, "clean_logs", schemas.CLEAN_SCHEMA)
+    pairs = store.read_recorded(run, "item_pairs", schemas.ITEM_PAIRS_SCHEMA)
+    profiles = store.read_recorded(run, "user_profiles", schemas.USER_PROFILES_SCHEMA, fmt="json")
+    campaigns = store.read_recorded(run, "campaigns", schemas.CAMPAIGNS_SCHEMA)
 
     def figure(df: DataFrame, dataset: str, metric: str, value) -> DataFrame:
         return df.agg(value.cast("long").alias("value")).select(
@@ -121,117 +156,3 @@ def verify_outputs(store: TableStore) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-# -- batched export to an external document store ---------------------------
-
-# A writer factory runs on executors: given a table name it returns an object
-# with ``write_batch(documents: list[dict], batch_id: str) -> None`` that
-# upserts the documents by their key (so a retried batch overwrites itself).
-WriterFactory = Callable[[str], Any]
-
-DOCUMENT_KEYS = {
-    "user_profiles": ("user_id",),
-    "item_pairs": ("item_1", "item_2"),
-    "product_catalog": ("item_id",),
-}
-
-
-def _export_partitions(table: str, open_writer: WriterFactory, batch_size: int):
-    keys = DOCUMENT_KEYS[table]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        part = TaskContext.get().partitionId()
-        writer = open_writer(table)
-        written = 0
-        pending: list[dict] = []
-        n = 0
-
-        def flush(docs):
-            nonlocal n
-            writer.write_batch(docs, f"{table}-{part:05d}-{n:06d}")
-            n += 1
-
-        for pdf in batches:
-            for rec in pdf.to_dict("records"):
-                rec["_id"] = "|".join(str(rec[k]) for k in keys)
-                pending.append(rec)
-                if len(pending) == batch_size:
-                    flush(pending)
-                    written += len(pending)
-                    pending = []
-        if pending:
-            flush(pending)
-            written += len(pending)
-        close = getattr(writer, "close", None)
-        if close:
-            close()
-        yield pd.DataFrame({"table": [table], "rows_written": [written]})
-
-    return run
-
-
-def export_batched(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    open_writer: WriterFactory,
-    batch_size: int = 1000,
-) -> DataFrame:
-    """Send every row of each table as a document, in batches of at most ``batch_size``.
-
-    Runs on executors, one writer per partition; returns rows written per
-    table (0 for an empty table).
-    """
-    parts = []
-    for table, df in tables.items():
-        parts.append(
-            df.mapInPandas(_export_partitions(table, open_writer, batch_size), "table string, rows_written bigint")
-        )
-    counted = parts[0]
-    for p in parts[1:]:
-        counted = counted.unionByName(p)
-    totals = counted.groupBy("table").agg(F.sum("rows_written").alias("rows_written"))
-    names = spark.createDataFrame([(t,) for t in tables], T.StructType([T.StructField("table", T.StringType())]))
-    return names.join(totals, "table", "left").select(
-        "table", F.coalesce("rows_written", F.lit(0)).cast("long").alias("rows_written")
-    )
-
-
-class JsonFolderStore:
-    """A document store kept as JSON Lines files in a folder visible to all executors.
-
-    Each batch is written to its own file named by the batch id, through a
-    temporary file and an atomic rename, so a retried batch replaces its
-    earlier attempt instead of adding copies. Documents are keyed by ``_id``.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def __call__(self, table: str) -> "JsonFolderStore._Writer":
-        return JsonFolderStore._Writer(self.folder, table)
-
-    class _Writer:
-        def __init__(self, folder: str, table: str):
-            from pyarrow import fs
-
-            self.files, path = fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
-            self.dir = f"{path}/{table}"
-            self.files.create_dir(self.dir, recursive=True)
-
-        def write_batch(self, documents: list[dict], batch_id: str) -> None:
-            import json
-            import uuid
-
-            tmp = f"{self.dir}/.{batch_id}.{uuid.uuid4().hex}.tmp"
-            with self.files.open_output_stream(tmp) as out:
-                for d in documents:
-                    out.write((json.dumps(d, default=str, ensure_ascii=False) + "\n").encode())
-            self.files.move(tmp, f"{self.dir}/{batch_id}.jsonl")
-
-    @staticmethod
-    def documents(spark: SparkSession, folder: str, table: str) -> DataFrame:
-        """Read the stored documents of one table back into Spark."""
-        return spark.read.json(f"{folder}/{table}/*.jsonl")

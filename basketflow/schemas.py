@@ -115,6 +115,8 @@ DECISION_REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+LIVE_FEED_SCHEMA = T.StructType([T.StructField("arrived_at", T.TimestampType(), True), *RAW_SCHEMA.fields])
+
 RECOVERY_OUTCOMES_SCHEMA = T.StructType(
     [
         T.StructField("message_id", T.LongType(), True),

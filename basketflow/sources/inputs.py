@@ -9,6 +9,7 @@ column with NULL.
 from __future__ import annotations
 
 import csv
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -29,6 +30,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """Digest of the names, sizes and times of the files at ``path``; it changes when the input does."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    top = jvm.org.apache.hadoop.fs.Path(path)
+    files, found = top.getFileSystem(conf).listFiles(top, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def _check_columns(found: list[str], expected: tuple[str, ...], what: str) -> None:
     if sorted(found) != sorted(expected):
         missing = sorted(set(expected) - set(found))
@@ -125,3 +137,8 @@ def recovery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_declared(
         spark, table_path(data_dir, "recovery_outcomes"), schemas.RECOVERY_OUTCOMES_SCHEMA, "recovery outcomes"
     )
+
+
+def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Later events of the log as they reach the collector: arrived_at and the nine raw columns."""
+    return spread(read_declared(spark, table_path(data_dir, "live_feed"), schemas.LIVE_FEED_SCHEMA, "live feed"))

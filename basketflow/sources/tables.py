@@ -4,8 +4,10 @@ A stored table is a folder of immutable versions. Every write goes to a new
 version folder (``v=<id>-<nonce>``) and becomes visible only when Spark's
 output committer has written ``_SUCCESS`` into it, so a reader sees either
 the previous complete version or the new one, never a mix, an empty folder
-or a half-written job. Nothing is deleted: superseded versions stay until a
-retention job removes them.
+or a half-written job. A superseded version stays for a grace period, so open
+readers keep working; after that the process that wrote it removes it. Versions
+that a record names, such as the outputs of a finished run, and versions of
+other processes are never removed.
 
 Writes that carry an explicit version id are idempotent: if that id is
 already committed the write is skipped. Streaming micro-batches and ingest
@@ -15,16 +17,22 @@ runs use this to make retries and restarts exactly-once.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d{20})-([0-9a-f]{8})$")
+_RECORD = re.compile(r"^r=\d{20}-[0-9a-f]{8}\.json$")
+
+KEEP_SECONDS = "basketflow.keep.superseded.seconds"  # session setting: how long replaced versions stay, a day unless set
+
+_own_versions: set[str] = set()  # folders written by this process, the only ones it may remove
 
 
 class MissingTable(FileNotFoundError):
@@ -102,10 +110,7 @@ class TableStore:
         older = [path for v, path in self.versions(name) if v < version]
         if not older:
             return None
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(older[-1])
+        return self._load(older[-1], schema, fmt)
 
     def has_version(self, name: str, version: int) -> bool:
         return any(v == version for v, _ in self.versions(name))
@@ -124,6 +129,7 @@ class TableStore:
         version: int | None = None,
         partition_by: Sequence[str] = (),
         sort_within: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
     ) -> str:
         """Write ``df`` as a new version of ``name`` and return its folder.
 
@@ -138,27 +144,89 @@ class TableStore:
         path = f"{self.root}/{name}/v={vid:020d}-{uuid.uuid4().hex[:8]}"
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").options(**(options or {}))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.format(fmt).save(path)
+        _own_versions.add(path)
+        self.drop_superseded(name)
         return path
 
+    def drop_superseded(self, name: str, keep_seconds: float | None = None) -> list[str]:
+        """Remove versions of ``name`` that this process wrote and that were replaced over ``keep_seconds`` ago."""
+        if keep_seconds is None:
+            keep_seconds = float(self.spark.conf.get(KEEP_SECONDS, "86400"))
+        versions = self.versions(name)
+        old = [
+            path for (_, path), (replaced_at, _) in zip(versions, versions[1:], strict=False)
+            if path in _own_versions and time.time() - replaced_at / 1000 >= keep_seconds
+        ]
+        named = self.recorded_paths() if old else set()
+        dropped = [path for path in old if path not in named]
+        for path in dropped:
+            self._fs.delete(self._Path(path), True)
+            _own_versions.discard(path)
+        return dropped
+
+    # -- records -----------------------------------------------------------
+    def record(self, name: str, facts: dict) -> None:
+        """Remember ``facts`` (JSON) as the latest record ``name``.
+
+        Table versions under ``facts["tables"]`` are kept as long as the record is the latest of its name.
+        """
+        file = f"r={int(time.time() * 1000):020d}-{uuid.uuid4().hex[:8]}.json"
+        half = self._Path(f"{self.root}/_records/{name}/.{file}")
+        out = self._fs.create(half)
+        try:
+            out.write(bytearray(json.dumps(facts).encode()))
+        finally:
+            out.close()
+        self._fs.rename(half, self._Path(f"{self.root}/_records/{name}/{file}"))
+
+    def last_record(self, name: str) -> dict | None:
+        folder = self._Path(f"{self.root}/_records/{name}")
+        files = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        found = sorted(s.getPath().getName() for s in files if _RECORD.match(s.getPath().getName()))
+        if not found:
+            return None
+        jvm = self.spark.sparkContext._jvm
+        stream = self._fs.open(self._Path(f"{self.root}/_records/{name}/{found[-1]}"))
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            return json.loads(reader.readLine())
+        finally:
+            reader.close()
+
+    def recorded_paths(self) -> set[str]:
+        """Folders of all table versions that the latest records name."""
+        records = [self.last_record(name) for name in self._children(f"{self.root}/_records")]
+        return {path for facts in records if facts for path in facts.get("tables", {}).values()}
+
+    def complete(self, record: dict) -> bool:
+        """Whether all table versions that a record names are still there."""
+        return all(self._committed(path) for path in record["tables"].values())
+
+    def read_recorded(
+        self, record: dict, name: str, schema: T.StructType | None = None, fmt: str = "parquet"
+    ) -> DataFrame:
+        """The version of table ``name`` that a record names."""
+        path = record["tables"].get(name)
+        if path is None or not self._committed(path):
+            raise MissingTable(f"stored table '{name}' of a finished run is missing: {path or 'never recorded'}")
+        return self._load(path, schema, fmt)
+
+    def _load(self, path: str, schema: T.StructType | None, fmt: str) -> DataFrame:
+        reader = self.spark.read.format(fmt)
+        return (reader if schema is None else reader.schema(schema)).load(path)
+
     def read(self, name: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
         """The current version of ``name``; a declared schema keeps types on re-read."""
-        path = self.current_path(name)
-        reader = self.spark.read.format(fmt)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(path)
+        return self._load(self.current_path(name), schema, fmt)
 
     def read_version(self, name: str, version: int, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
         for v, path in self.versions(name):
             if v == version:
-                reader = self.spark.read.format(fmt)
-                if schema is not None:
-                    reader = reader.schema(schema)
-                return reader.load(path)
+                return self._load(path, schema, fmt)
         raise MissingTable(f"stored table '{name}' has no committed version {version}")
 
     # -- append-once batches -------------------------------------------

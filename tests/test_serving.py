@@ -1,6 +1,5 @@
-"""Stored tables, serving publication, verification and batched export."""
+"""Stored tables, serving publication, lookups and verification."""
 
-import json
 import os
 
 import pytest
@@ -11,7 +10,7 @@ from basketflow.operators import affinity, baskets, catalog
 from basketflow.plans import serving
 from basketflow.plans.campaign_run import run_campaign
 from basketflow.sources import inputs
-from basketflow.sources.tables import MissingTable, TableStore
+from basketflow.sources.tables import KEEP_SECONDS, MissingTable, TableStore
 
 
 def test_versions_replace_atomically(spark, tmp_path):
@@ -37,6 +36,78 @@ def test_empty_and_all_null_tables_keep_types(spark, tmp_path):
     assert store.read("catalog", schemas.PRODUCT_CATALOG_SCHEMA, fmt="json").first().brand is None
 
 
+def test_replaced_versions_go_after_a_while(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    kept = store.write(spark.range(1), "t")
+    store.record("run", {"tables": {"t": kept}})
+    first = store.write(spark.range(2), "t")
+    reader = store.read("t")
+    store.write(spark.range(3), "t")
+    assert reader.count() == 2  # the grace period has not passed
+    assert store.drop_superseded("t", keep_seconds=0) == [first]
+    assert store.read_recorded(store.last_record("run"), "t").count() == 1 and store.read("t").count() == 3
+    # Versions that another process wrote are left alone.
+    other = tmp_path / "s" / "t" / "v=00000000000000000001-0badcafe"
+    spark.range(1).write.parquet(str(other))
+    assert store.drop_superseded("t", keep_seconds=0) == [] and other.exists()
+
+
+def test_disk_use_stays_level(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    spark.conf.set(KEEP_SECONDS, "0")
+    try:
+        for k in range(4):
+            store.write(spark.range(k), "t")
+            assert len(store.versions("t")) == 1
+    finally:
+        spark.conf.unset(KEEP_SECONDS)
+
+
+def test_reports_reuse_the_stored_log(spark, sf_small, tmp_path):
+    folder = tmp_path / "shop"
+    folder.mkdir()
+    raw = inputs.raw_events(spark, sf_small)
+    raw.write.parquet(str(folder / "raw_events.parquet"))
+    store = jobs.store_for(spark, str(folder))
+    first = sorted(map(repr, jobs.user_activity_summary(spark, str(folder)).collect()))
+    assert sorted(map(repr, jobs.user_activity_summary(spark, str(folder)).collect())) == first
+    jobs.referrer_conversion(spark, str(folder)).collect()
+    assert len(store.versions("clean_logs")) == 1
+    raw.limit(5).write.mode("append").parquet(str(folder / "raw_events.parquet"))  # a changed log is cleaned anew
+    assert jobs.stored_clean_events(spark, str(folder)).count() >= raw.count() * 0.8
+    assert len(store.versions("clean_logs")) == 2
+
+
+def rows_scanned(df):
+    """Rows that the plan's file scans handed on after skipping row groups."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        if node.nodeName().startswith("AdaptiveSparkPlan"):
+            node = node.executedPlan()
+        if node.nodeName().startswith("Scan") or node.nodeName().startswith("FileScan"):
+            total += node.metrics().apply("numOutputRows").value()
+        todo += [node.children().apply(k) for k in range(node.children().size())]
+    return total
+
+
+def test_lookups_skip_row_groups(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "s"))
+    rows = spark.range(0, 40_000, 2).selectExpr("concat('ITEM_', lpad(id, 6, '0')) as item_id", "'Home' as category", "cast(null as string) as brand")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # several files, as a large table has
+    try:
+        serving.publish_table(store, "product_catalog", rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    found = serving.lookup(store, "product_catalog", ["ITEM_000100", "ITEM_020000"])
+    assert {r.item_id for r in found.collect()} == {"ITEM_000100", "ITEM_020000"}
+    assert 0 < rows_scanned(found) <= 20_000 * 3 / 8
+    # No file's range excludes this key; only the Bloom filters tell that it isn't there.
+    assert rows_scanned(serving.lookup(store, "product_catalog", ["ITEM_000101"])) == 0
+    assert serving.lookup(store, "product_catalog", []).collect() == []
+
+
 def test_publish_and_lookup(spark, sf_small, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
     clean = jobs.clean_events(spark, sf_small)
@@ -56,6 +127,14 @@ def test_publish_and_lookup(spark, sf_small, tmp_path):
     assert serving.lookup_pairs(store, top.item_2, top.item_1).count() == 1
 
 
+def test_lookups_and_decisions_read_no_log(spark, sf_small):
+    jobs.publish_serving(spark, sf_small).collect()
+    jobs.pair_lookup(spark, sf_small).collect()
+    for job in (jobs.profile_lookup, jobs.product_lookup, jobs.pair_lookup, jobs.recommend_campaign):
+        files = job(spark, sf_small).inputFiles()
+        assert files and not any("raw_events" in f or "/clean_logs/" in f for f in files)
+
+
 def test_campaign_run_and_verify(spark, sf_small, tmp_path):
     store = TableStore(spark, str(tmp_path / "s"))
     with pytest.raises(MissingTable, match="missing"):
@@ -69,30 +148,22 @@ def test_campaign_run_and_verify(spark, sf_small, tmp_path):
     assert figures[("clean_logs", "rows")] == clean.count()
     assert figures[("item_pairs", "rows")] == baskets.item_pairs(clean).count()
     assert figures[("campaigns", "High_Discount")] + figures[("campaigns", "Standard_Reminder")] == first.count()
+    # What others write meanwhile under the same names changes nothing.
+    store.write(spark.createDataFrame([], schemas.ITEM_PAIRS_SCHEMA), "item_pairs")
+    assert figures == {(r.dataset, r.metric): r.value for r in serving.verify_outputs(store).collect()}
 
 
-def test_batched_export_counts_and_deduplicates(spark, sf_small, tmp_path):
-    store = TableStore(spark, str(tmp_path / "s"))
-    clean = jobs.clean_events(spark, sf_small)
-    serving.publish_serving(store, affinity.user_profiles(clean), baskets.item_pairs(clean), catalog.product_catalog(clean))
-    tables = {n: serving.read_serving(store, n) for n in serving.SERVING_TABLES}
-    tables["empty"] = spark.createDataFrame([], schemas.PRODUCT_CATALOG_SCHEMA)
-    serving.DOCUMENT_KEYS["empty"] = ("item_id",)
-    docs = str(tmp_path / "docs")
-    sink = serving.JsonFolderStore(docs)
-    first = {r.table: r.rows_written for r in serving.export_batched(spark, tables, sink, 7).collect()}
-    # Exporting again (as retried tasks would) rewrites the same batch files.
-    serving.export_batched(spark, tables, sink, 7).collect()
-    for name in serving.SERVING_TABLES:
-        assert first[name] == tables[name].count()
-        ids = []
-        for f in os.listdir(os.path.join(docs, name)):
-            with open(os.path.join(docs, name, f), encoding="utf-8") as fh:
-                batch = [json.loads(line)["_id"] for line in fh]
-            assert len(batch) <= 7
-            ids += batch
-        assert len(ids) == len(set(ids)) == first[name]
-    assert first["empty"] == 0
+def test_missing_output_after_a_finished_run_is_an_error(spark, sf_small, tmp_path):
+    folder = tmp_path / "shop"
+    folder.mkdir()
+    inputs.raw_events(spark, sf_small).write.parquet(str(folder / "raw_events.parquet"))
+    assert len(jobs.verify_outputs(spark, str(folder)).collect()) == 6  # a fresh folder runs the campaign first
+    store = jobs.campaign_store(spark, str(folder))
+    runs, marker = len(store.versions("clean_logs")), f"{store.current_path('user_profiles')}/_SUCCESS"
+    os.rename(marker, f"{marker}.away")
+    with pytest.raises(MissingTable, match="user_profiles"):
+        jobs.verify_outputs(spark, str(folder))
+    assert len(store.versions("clean_logs")) == runs
 
 
 def test_profile_export_round_trip(spark, sf_small):
