@@ -179,4 +179,4 @@ def test_refresh_equals_full_recompute(spark, sf_small):
     assert got == sorted(map(repr, catalog.product_catalog(allev).collect()))
     changes = jobs.profile_changes_after_ingest(spark, sf_small)
     assert changes.where(F.col("before").eqNullSafe(F.col("after"))).count() == 0
-    assert store.exists("user_profiles")
+    assert store.last_record("refreshed_profiles")["applied"]
