@@ -350,9 +350,9 @@ def published(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     store, state = store_for(spark, data_dir), _log_state(spark, data_dir)
     if not serving.is_published(store, name, state):
         if name == "user_profiles":
-            serving.publish_table(store, name, _profiles(spark, data_dir), state)
+            serving.publish_table(store, name, affinity.user_profiles(stored_clean_events(spark, data_dir)), state)
         elif name == "product_catalog":
-            serving.publish_table(store, name, _catalog(spark, data_dir), state)
+            serving.publish_table(store, name, catalog.product_catalog(stored_clean_events(spark, data_dir)), state)
         elif name == "bought_together":
             serving.publish_bought_together(store, item_pairs(spark, data_dir), state)
         else:

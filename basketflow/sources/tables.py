@@ -49,8 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
-        d = tempfile.mkdtemp(prefix="basketflow-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="basketflow-"))
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; stored tables need a shared folder")
     if sc.getCheckpointDir() is None:
