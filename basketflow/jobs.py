@@ -586,21 +586,21 @@ def streaming_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketflow.streaming import queries as sq
 
     store = _stream_run(spark, data_dir, "user_profiles", sq.start_user_profiles)
-    return store.read(sq.PROFILES, schemas.USER_PROFILES_SCHEMA)
+    return sq.current_profiles(store)
 
 
 def streaming_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketflow.streaming import queries as sq
 
     store = _stream_run(spark, data_dir, "catalog", sq.start_catalog)
-    return store.read(sq.CATALOG, schemas.PRODUCT_CATALOG_SCHEMA)
+    return sq.current_catalog(store)
 
 
 def streaming_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     from basketflow.streaming import queries as sq
 
     store = _stream_run(spark, data_dir, "item_pairs", sq.start_item_pairs)
-    return store.read(sq.PAIRS, schemas.ITEM_PAIRS_SCHEMA)
+    return sq.current_pairs(store)
 
 
 def streaming_hourly_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,14 @@ Spark ML estimators trained on executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -233,6 +235,20 @@ def _dense_ids(keys: DataFrame, col: str, out: str) -> DataFrame:
     )
 
 
+def recommended(model: ALSModel, users: DataFrame, k: int) -> DataFrame:
+    """u, i and score of so many best items for each user that k are left when those the user bought are taken out.
+
+    Users (u, bought) are grouped by the power of two of what they bought, so
+    nobody gets more than k plus twice as many items as they bought.
+    """
+    users = users.withColumn("_size", F.ceil(F.log2(F.col("bought") + 1)).cast("int")).checkpoint()
+    parts = []
+    for (size,) in sorted(users.select("_size").distinct().collect()):  # one row a power of two
+        group = users.where(F.col("_size") == size).select("u")
+        parts.append(model.recommendForUserSubset(group, k + 2**size - 1).select("u", F.explode("recommendations").alias("r")))
+    return reduce(DataFrame.unionByName, parts).select("u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
+
+
 def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16, max_iter: int = 10) -> DataFrame:
     """Top-k items per user by implicit-feedback ALS over weighted interactions.
 
@@ -252,10 +268,7 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
     )
     model = als.fit(data)
     bought = clean.where(_is("purchase")).select("user_id", "item_id").distinct()
-    # So many that k are left for the user who bought most.
-    most = bought.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + most).select("u", F.explode("recommendations").alias("r"))
-    recs = recs.select("u", F.col("r.i").alias("i"), F.col("r.rating").cast("double").alias("score"))
+    recs = recommended(model, bought.join(users, "user_id", "right").groupBy("u").agg(F.count("item_id").alias("bought")), k)
     named = recs.join(users, "u").join(items, "i").join(bought, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")
     return (

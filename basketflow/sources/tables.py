@@ -103,15 +103,6 @@ class TableStore:
             raise MissingTable(f"stored table '{name}' has no committed version under {self.root}")
         return v[-1][1]
 
-    def read_before(
-        self, name: str, version: int, schema: T.StructType | None = None, fmt: str = "parquet"
-    ) -> DataFrame | None:
-        """The latest committed version with an id below ``version``, or None."""
-        older = [path for v, path in self.versions(name) if v < version]
-        if not older:
-            return None
-        return self._load(older[-1], schema, fmt)
-
     def has_version(self, name: str, version: int) -> bool:
         return any(v == version for v, _ in self.versions(name))
 
@@ -156,10 +147,10 @@ class TableStore:
         """Remove versions of ``name`` that this process wrote and that were replaced over ``keep_seconds`` ago."""
         if keep_seconds is None:
             keep_seconds = float(self.spark.conf.get(KEEP_SECONDS, "86400"))
-        versions = self.versions(name)
+        versions = [path for _, path in self.versions(name)]
         old = [
-            path for (_, path), (replaced_at, _) in zip(versions, versions[1:], strict=False)
-            if path in _own_versions and time.time() - replaced_at / 1000 >= keep_seconds
+            path for path, newer in zip(versions, versions[1:], strict=False)
+            if path in _own_versions and time.time() - self._finished_at(newer) >= keep_seconds
         ]
         named = self.recorded_paths() if old else set()
         dropped = [path for path in old if path not in named]
@@ -168,6 +159,9 @@ class TableStore:
             _own_versions.discard(path)
         return dropped
 
+    def _finished_at(self, version: str) -> float:
+        return self._fs.getFileStatus(self._Path(f"{version}/_SUCCESS")).getModificationTime() / 1000
+
     # -- records -----------------------------------------------------------
     def record(self, name: str, facts: dict) -> None:
         """Remember ``facts`` (JSON) as the latest record ``name``.

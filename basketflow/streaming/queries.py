@@ -3,10 +3,10 @@
 Each ``start_*`` function takes a streaming DataFrame of raw events (or of
 decision requests), a :class:`TableStore` for the results and a checkpoint
 folder, and returns the started :class:`StreamingQuery`. Results are
-committed in ``foreachBatch`` under the batch id: appended outputs use
-``append_batch`` and keyed outputs write version ``batch_id`` built from the
-last version before it, so replaying a batch is a no-op and a restart from
-the checkpoint neither loses nor repeats rows.
+committed in ``foreachBatch`` under the batch id, so replaying a batch is a
+no-op and a restart from the checkpoint neither loses nor repeats rows. A batch
+writes only its own rows, also for tables by key: readers take the newest row of
+each key, or add up the counts.
 """
 
 from __future__ import annotations
@@ -66,6 +66,8 @@ DECISIONS_SCHEMA = T.StructType(
     ]
 )
 
+FOLD_EVERY = 64  # batches after which the newest rows of a keyed table are brought together
+
 # Stored table names of the streaming results.
 CLEAN = "stream/clean_logs"
 REJECTS = "stream/cleaning_rejects"
@@ -90,11 +92,42 @@ def _start(writer, checkpoint: str, trigger: Mapping | None) -> StreamingQuery:
     return writer.start()
 
 
-def _merge_by_key(store: TableStore, name: str, batch_id: int, updates: DataFrame, keys: list[str], schema) -> None:
-    """Version ``batch_id`` of ``name``: the previous version with ``updates`` replacing rows by key."""
-    old = store.read_before(name, batch_id, schema)
-    merged = updates if old is None else old.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.write(merged.select(*schema.fieldNames()), name, version=batch_id)
+def _put(store: TableStore, name: str, batch_id: int, updates: DataFrame, keys: list[str], schema: T.StructType) -> None:
+    """Let the rows of ``updates`` replace those of ``name`` with the same keys, as of this batch.
+
+    Only the new rows are written. Every FOLD_EVERY batches the newest rows are
+    brought together, so that a reader never has many batches to go through.
+    """
+    store.append_batch(updates.select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias("_batch")), f"{name}/updates", _key(batch_id))
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        store.write(current(store, name, keys, schema, batch_id), f"{name}/whole", version=batch_id)
+
+
+def current(store: TableStore, name: str, keys: list[str], schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+    """The newest row of each key, as of a batch or of the last one."""
+    wholes = [(v, path) for v, path in store.versions(f"{name}/whole") if batch_id is None or v < batch_id]
+    upto = None if batch_id is None else _key(batch_id + 1)
+    updates = store.read_batches(f"{name}/updates", T.StructType([*schema, T.StructField("_batch", T.LongType())]), upto)
+    values = [c for c in schema.fieldNames() if c not in keys]
+    if wholes:
+        whole = store.read_version(f"{name}/whole", wholes[-1][0], schema).withColumn("_batch", F.lit(wholes[-1][0]).cast("long"))
+        updates = whole.unionByName(updates.where(F.col("_batch") > wholes[-1][0]))
+    newest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_row"))
+    return newest.select(*keys, "_row.*").select(*schema.fieldNames())
+
+
+def current_profiles(store: TableStore) -> DataFrame:
+    return current(store, PROFILES, ["user_id"], schemas.USER_PROFILES_SCHEMA)
+
+
+def current_catalog(store: TableStore) -> DataFrame:
+    return current(store, CATALOG, ["item_id"], schemas.PRODUCT_CATALOG_SCHEMA)
+
+
+def current_pairs(store: TableStore) -> DataFrame:
+    """Pair counts, added up over all batches."""
+    increments = store.read_batches(PAIRS, schemas.ITEM_PAIRS_SCHEMA)
+    return increments.groupBy("item_1", "item_2").agg(F.sum("pair_count").alias("pair_count"))
 
 
 # -- clean events -------------------------------------------------------------
@@ -140,11 +173,11 @@ def start_user_profiles(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _merge_by_key(store, SCORES, batch_id, batch, ["user_id", "category"], SCORES_SCHEMA)
-        now = store.read_version(SCORES, batch_id, SCORES_SCHEMA)
+        _put(store, SCORES, batch_id, batch, ["user_id", "category"], SCORES_SCHEMA)
         touched = batch.select("user_id").distinct()
-        fresh = affinity.profiles_from_scores(now.join(touched, "user_id", "left_semi"), "category", n, "top_categories")
-        _merge_by_key(store, PROFILES, batch_id, fresh, ["user_id"], schemas.USER_PROFILES_SCHEMA)
+        scores = current(store, SCORES, ["user_id", "category"], SCORES_SCHEMA, batch_id).join(touched, "user_id", "left_semi")
+        fresh = affinity.profiles_from_scores(scores, "category", n, "top_categories")
+        _put(store, PROFILES, batch_id, fresh, ["user_id"], schemas.USER_PROFILES_SCHEMA)
         batch.unpersist()
 
     return _start(scores.writeStream.outputMode("update").foreachBatch(commit), checkpoint, trigger)
@@ -163,7 +196,7 @@ def start_catalog(raw: DataFrame, store: TableStore, checkpoint: str, trigger: M
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        _merge_by_key(store, CATALOG, batch_id, batch, ["item_id"], schemas.PRODUCT_CATALOG_SCHEMA)
+        _put(store, CATALOG, batch_id, batch, ["item_id"], schemas.PRODUCT_CATALOG_SCHEMA)
 
     return _start(picked.writeStream.outputMode("update").foreachBatch(commit), checkpoint, trigger)
 
@@ -175,8 +208,8 @@ def start_item_pairs(raw: DataFrame, store: TableStore, checkpoint: str, trigger
 
     The state store deduplicates (session, item) purchases however late they
     arrive. Each batch pairs its new items with the stored basket items of the
-    same sessions (and with each other), adds those counts to the stored
-    pair table, then appends the new basket items.
+    same sessions (and with each other), appends those counts to the stored
+    ones, which readers add up, then appends the new basket items.
     """
     fresh = (
         cleaning.clean_logs(raw)
@@ -199,16 +232,9 @@ def start_item_pairs(raw: DataFrame, store: TableStore, checkpoint: str, trigger
             baskets.basket_pairs(rows, carry="is_new")
             .where(F.col("is_new_1") | F.col("is_new_2"))
             .groupBy("item_1", "item_2")
-            .agg(F.count(F.lit(1)).alias("inc"))
+            .agg(F.count(F.lit(1)).alias("pair_count"))
         )
-        previous = store.read_before(PAIRS, batch_id, schemas.ITEM_PAIRS_SCHEMA)
-        if previous is None:
-            merged = increments.select("item_1", "item_2", F.col("inc").alias("pair_count"))
-        else:
-            merged = previous.join(increments, ["item_1", "item_2"], "full_outer").select(
-                "item_1", "item_2", (F.coalesce("pair_count", F.lit(0)) + F.coalesce("inc", F.lit(0))).alias("pair_count")
-            )
-        store.write(merged, PAIRS, version=batch_id)
+        store.append_batch(increments, PAIRS, key)
         store.append_batch(batch, BASKETS, key)
         batch.unpersist()
 

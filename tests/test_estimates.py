@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from basketflow import jobs
@@ -92,3 +93,12 @@ def test_offer_choice_and_recommendations(spark, sf_small):
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
     segs = jobs.user_segments(spark, sf_small)
     assert segs.count() == jobs.user_category_scores(spark, sf_small).select("user_id").distinct().count()
+
+
+def test_recommendations_follow_each_users_own_purchases(spark):
+    rows = [(u, (u * 7 + i) % 60, float(1 + i % 3)) for u in range(40) for i in range(12)]
+    model = ALS(userCol="u", itemCol="i", ratingCol="r", implicitPrefs=True, rank=4, maxIter=2, seed=1).fit(spark.createDataFrame(rows, "u int, i int, r float"))
+    users = [(u, 50 if u == 0 else u % 4) for u in range(40)]  # one user bought nearly everything
+    found = models.recommended(model, spark.createDataFrame(users, "u int, bought long"), 10).groupBy("u").count().collect()
+    counts = {r.u: r["count"] for r in found}
+    assert all(min(60, 10 + bought) <= counts[u] <= 10 + 2 * bought for u, bought in users)

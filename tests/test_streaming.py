@@ -37,14 +37,15 @@ def _batch_clean(spark, sf_small):
     "start,read,expect",
     [
         (sq.start_clean_logs, lambda s: s.read_batches(sq.CLEAN, schemas.CLEAN_SCHEMA), lambda c: c),
-        (sq.start_user_profiles, lambda s: s.read(sq.PROFILES, schemas.USER_PROFILES_SCHEMA), affinity.user_profiles),
-        (sq.start_item_pairs, lambda s: s.read(sq.PAIRS, schemas.ITEM_PAIRS_SCHEMA), baskets.item_pairs),
-        (sq.start_catalog, lambda s: s.read(sq.CATALOG, schemas.PRODUCT_CATALOG_SCHEMA), catalog.product_catalog),
+        (sq.start_user_profiles, sq.current_profiles, affinity.user_profiles),
+        (sq.start_item_pairs, sq.current_pairs, baskets.item_pairs),
+        (sq.start_catalog, sq.current_catalog, catalog.product_catalog),
         (sq.start_event_counts, lambda s: s.read(sq.EVENT_COUNTS, sq.EVENT_COUNTS_SCHEMA),
          lambda c: c.groupBy("event_type").count()),
     ],
 )
-def test_restart_keeps_results_exact(spark, sf_small, arriving, tmp_path, start, read, expect):
+def test_restart_keeps_results_exact(spark, sf_small, arriving, tmp_path, monkeypatch, start, read, expect):
+    monkeypatch.setattr(sq, "FOLD_EVERY", 2)
     store = TableStore(spark, str(tmp_path / "store"))
     ck = str(tmp_path / "checkpoint")
     # First run: two files only (availableNow with a limit of one file per batch, stopped early).
