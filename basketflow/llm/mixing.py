@@ -52,8 +52,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     """One row per document, in the order in which the mix first serves it.
 
     doc_id, size (words), source_size, target (of its source), taken (words
-    that the mix takes from it, over all passes) and finish_time. The last
-    document that a source gives is taken in part.
+    that the mix takes from it, over all passes), finish_time, and finish_times
+    of all passes. The mix is over at time 1; a document that is being served
+    then is taken in part.
     """
     shared_dir(docs.sparkSession)
     sized = docs.select(
@@ -70,9 +71,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, budget: flo
     within = Window.partitionBy("d.source", "d.stretch").orderBy("turn", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
     served = sized.alias("d").join(queues.alias("q"), F.expr("d.source <=> q.source AND d.stretch = q.stretch")).select(
         "doc_id", "size", "source_size", "target", (F.col("before") + F.sum("size").over(within)).alias("end"))
-    taken = sum(F.least(F.col("size"), F.greatest(F.lit(0), F.floor("target") - (k * F.col("source_size") + F.col("end") - F.col("size")))) for k in range(max_passes))
-    finish = F.when(F.col("target") > 0, F.col("end") / F.col("target")).otherwise(0.0)
-    return served.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), finish.alias("finish_time")).orderBy("finish_time", "doc_id")
+    ends = [k * F.col("source_size") + F.col("end") for k in range(max_passes)]
+    times = [F.coalesce(F.try_divide(end, F.col("target")), F.lit(0.0)) for end in ends]
+    # What is finished by time 1 is taken whole; of the document being served then, what was served of it.
+    taken = sum(
+        F.when((time <= 1) & (F.col("target") > 0), F.col("size")).otherwise(F.greatest(F.lit(0), F.floor("target") - (end - F.col("size"))))
+        for time, end in zip(times, ends, strict=True)
+    )
+    return served.select(
+        "doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), times[0].alias("finish_time"), F.array(*times).alias("finish_times")
+    ).orderBy("finish_time", "doc_id")
 
 
 def serve_mix(docs: DataFrame, **options) -> DataFrame:
@@ -82,7 +90,10 @@ def serve_mix(docs: DataFrame, **options) -> DataFrame:
     taken, and else not at all. Repeated rows, and documents without an id, are
     served alike.
     """
-    copies = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    served = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("served_id")).agg(F.max(copies).alias("served_copies")).where("served_copies > 0")
-    joined = docs.join(served, F.expr("doc_id <=> served_id")).withColumn("served_id", F.explode(F.sequence(F.lit(1), "served_copies")))
-    return joined.select(*[docs[c] for c in docs.columns])
+    # Half of a document is served half its own time before it is finished.
+    half = F.try_divide(F.col("size") / 2, F.col("target"))
+    copies = F.when(F.col("size") > 0, F.size(F.filter("finish_times", lambda time: time - half <= 1))).otherwise(0)
+    served = mix_sources(docs, **options).groupBy("doc_id").agg(F.max(copies).alias("copies")).where("copies > 0")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # keeps the columns of the documents apart from others
+    joined = rows.join(served, F.expr("row.doc_id <=> doc_id")).select("row", F.explode(F.sequence(F.lit(1), "copies")))
+    return joined.select("row.*")

@@ -10,8 +10,8 @@ The network is trained on a bounded draw from the rule findings of all documents
 that it learns the values too) against a draw from the other strings. Its
 scores are calibrated on held-out strings, and the threshold is the strictest
 one that still recalls the wanted share of held-out findings, but never one that
-would add unlikely ones. With too few findings nothing is added to those of the
-rules.
+would add unlikely ones. Where the documents hold few secrets, generated keys
+make up for them, so that there is a network for small tables too.
 
 A null text counts as an empty one and has no findings. Repeated rows are
 searched separately; columns other than doc_id and text are ignored.
@@ -33,7 +33,7 @@ from basketflow.llm import textarrays as ta
 from basketflow.sources.tables import shared_dir
 
 SAMPLE_STRINGS = 8_000  # findings and as many other strings at most, drawn by hash from all documents
-MIN_FINDINGS = 30  # for a network to be trained
+LEAST_KEYS = 256  # examples of secrets that a network is trained with; generated keys make up for missing findings
 MIN_RECALL = 0.95
 MIN_PROBABILITY = 0.9  # calibrated; the threshold never lies below it
 
@@ -159,10 +159,23 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+def with_generated_keys(rows: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The examples and so many random keys that LEAST_KEYS are secrets, each in the place of a string that is none."""
+    rng, count = np.random.default_rng(9), max(0, LEAST_KEYS - int(wanted.sum()))
+    others = rows[wanted == 0]
+    keys = others[rng.integers(len(others), size=count)]
+    letters = np.frombuffer(KEY_BYTES, np.uint8)[rng.integers(len(KEY_BYTES), size=(count, INSIDE))]
+    sizes, place = rng.integers(MIN_OTHER, INSIDE + 1, size=count)[:, None], np.arange(rows.shape[1] - BEFORE)
+    after = np.tile(others[rng.integers(len(others), size=count), :BEFORE], 2)[:, : len(place)]  # text from elsewhere follows
+    keys[:, BEFORE:] = np.where(place < sizes, np.pad(letters, ((0, 0), (0, len(place) - INSIDE))), np.where(place == sizes, 0x20, after))
+    return np.concatenate([rows, keys]), np.concatenate([wanted, np.ones(count)])
+
+
 def fit(rows: np.ndarray, wanted: np.ndarray) -> Network | None:
-    """Train, calibrate and set the threshold; None if there are too few examples of either kind."""
-    if min(wanted.sum(), (1 - wanted).sum()) < MIN_FINDINGS:
+    """Train, calibrate and set the threshold; None if no string is left to the network, so that it has no work."""
+    if wanted.all():
         return None
+    rows, wanted = with_generated_keys(rows, wanted)
     held = np.random.default_rng(3).random(len(rows)) < 0.2
     network = Network.blank()
     network.learn(rows[~held], wanted[~held])
