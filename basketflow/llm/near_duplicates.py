@@ -19,7 +19,7 @@ the connected components of all links.
 
 Exact copies (the same words in the same order) are put together first, so
 that however many there are, one of them goes through this. Large buckets are
-cut into cells, and each pair of cells is a piece of work of its own.
+cut into cells, and only what no cell has brought together is compared across them.
 
 A document without words, null or empty, is a group of its own. One with fewer
 than five words is a single shingle. Repeated rows are exact copies. A document
@@ -33,7 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.llm import textarrays as ta
@@ -44,7 +44,7 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_REGISTERS = 36, 7  # finds a pair at the threshold with a probability of 0.9998
 REGISTERS = BANDS * BAND_REGISTERS
-CELL = 256  # documents; a task compares two cells at a time
+CELL = 256  # documents that are compared with each other in one piece
 
 SIGNATURE = "doc_id long, content_1 long, content_2 long, bands array<long>, shingles binary"
 
@@ -172,6 +172,74 @@ def _pairs(rows: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["src", "dst"])
 
 
+def _compared(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the documents (doc) that share a meeting."""
+    met = met.join(sets, "doc").repartition("meeting").sortWithinPartitions("meeting", "doc")
+    return met.select("meeting", "doc", "shingles").mapInArrow(_link_batches, "src long, dst long")
+
+
+def _grouped(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members (bucket, doc) of the buckets that hold more than one group, with their group."""
+    known = members.join(labels.withColumnRenamed("node", "doc"), "doc", "left").select("bucket", "doc", F.coalesce("label", "doc").alias("label"))
+    apart = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    return known.join(apart.select("bucket"), "bucket", "left_semi")
+
+
+def _cells(rows: DataFrame, size: Column, salt: int) -> DataFrame:
+    """One meeting for each document, with about CELL others of its bucket."""
+    cell = F.pmod(F.xxhash64("doc", F.lit(salt)), F.ceil(size / CELL))
+    return rows.select("doc", F.xxhash64("bucket", cell, F.lit(salt)).alias("meeting"))
+
+
+def _meetings_of_groups(apart: DataFrame) -> DataFrame:
+    """Meetings in which each document comes together with all of its bucket that aren't in its group.
+
+    A large group has cells of its own, the small ones of a bucket share some.
+    Two cells meet unless both belong to the same large group.
+    """
+    sizes = apart.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    own = F.when(F.col("n") >= CELL, F.col("label"))  # null: shared cells
+    parts = sizes.groupBy("bucket", own.alias("part")).agg(F.ceil(F.sum("n") / CELL).cast("int").alias("cells"))
+    everyone = parts.groupBy("bucket").agg(F.collect_list(F.struct("part", "cells")).alias("parts"))
+
+    def cells(part: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), part["cells"] - 1), lambda k: F.xxhash64(part["part"], k))
+
+    placed = apart.join(sizes, ["bucket", "label"]).withColumn("part", own).join(everyone, "bucket")
+    k = F.filter("parts", lambda p: p["part"].eqNullSafe(F.col("part")))[0]["cells"]
+    placed = placed.withColumn("cell", F.xxhash64("part", F.pmod(F.xxhash64("doc", F.lit(3)), k).cast("int")))
+    others = F.flatten(F.transform(F.filter("parts", lambda p: p["part"].isNull() | ~p["part"].eqNullSafe(F.col("part"))), cells))
+    met = placed.select("doc", "bucket", "cell", F.explode(others).alias("other"))
+    return met.select("doc", F.xxhash64("bucket", F.least("cell", "other"), F.greatest("cell", "other")).alias("meeting"))
+
+
+def linked_groups(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """node and label of all documents with a link to another of a bucket they share (members: doc, bucket, n).
+
+    Buckets of up to CELL documents are compared as a whole. Of a larger one,
+    cells are compared first, then one document of each group that was found,
+    again in cells, for as long as that brings groups together. What is still
+    apart then is compared in full, but never again within a group. So copies
+    of one text cost little, however many they are, and no link is lost.
+    """
+    labels = component_labels(_compared(_cells(members, F.col("n"), 0), sets))
+    large = members.where(F.col("n") > CELL).select("bucket", "doc").checkpoint()
+    groups, step = None, 0
+    while not large.isEmpty():
+        apart = _grouped(large, labels).checkpoint()
+        found = apart.select("bucket", "label").distinct().count()
+        if found == 0:
+            return labels
+        stars = labels.select(F.col("node").alias("src"), F.col("label").alias("dst"))
+        if found == groups:
+            return component_labels(stars.unionByName(_compared(_meetings_of_groups(apart), sets)))
+        groups, step = found, step + 1
+        firsts = apart.groupBy("bucket", "label").agg(F.min("doc").alias("doc"))
+        counts = firsts.groupBy("bucket").agg(F.count(F.lit(1)).alias("groups"))
+        labels = component_labels(stars.unionByName(_compared(_cells(firsts.join(counts, "bucket"), F.col("groups"), step), sets)))
+    return labels
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id and group_id of every document; the group's id is the smallest doc_id in it."""
     spark = docs.sparkSession
@@ -186,17 +254,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Buckets of other bands with the same members would only repeat the work.
     buckets = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("doc")).alias("members")).where("n > 1")
     buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-
-    cells = F.ceil(F.col("n") / CELL)
-    cell = F.pmod(F.xxhash64("doc", F.lit(3)), cells)
-    partners = F.filter(F.sequence(F.lit(0), cells - 1), lambda x: (x != cell) | (cells == 1))
-    met = banded.join(buckets.select("bucket", "n"), "bucket").select("doc", "bucket", cell.alias("cell"), F.explode(partners).alias("other"))
-    met = met.select("doc", F.xxhash64("bucket", F.least("cell", "other"), F.greatest("cell", "other")).alias("meeting"))
-    sets = texts.select(F.col("doc_id").alias("doc"), "shingles")
-    met = met.join(sets, "doc").repartition("meeting").sortWithinPartitions("meeting", "doc")
-    links = met.select("meeting", "doc", "shingles").mapInArrow(_link_batches, "src long, dst long")
-
-    labels = component_labels(links)
+    labels = linked_groups(banded.join(buckets.select("bucket", "n"), "bucket"), texts.select(F.col("doc_id").alias("doc"), "shingles"))
     groups = different.join(labels, F.col("doc") == F.col("node"), "left").select(*content, F.coalesce("label", "doc").alias("group_id"))
     return signed.select("doc_id", *content).join(groups, content, "left").select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("group_id", "doc_id")).alias("group_id"))
 
