@@ -27,15 +27,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
     every node hands its larger neighbours, then its smaller ones, to the
     smallest it knows. Paths shrink to stars in a number of rounds that grows
     with the logarithm of their length. Each step is a grouped minimum and a
-    join, both of which split a node with very many neighbours.
+    join. The minima are checkpointed before the join: with both sides straight
+    from a shuffle, Spark splits the edges of a node with very many neighbours.
     """
     ordered = edges.where("src <> dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
     seen = None
     while True:
         both = ordered.unionByName(ordered.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
-        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        smallest = large.groupBy("u").agg(F.min("v").alias("m"))
+        smallest = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m")).checkpoint()
+        large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct().checkpoint()
+        smallest = large.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
         joined = large.join(smallest, "u")
         small = joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(smallest.withColumnRenamed("m", "v"))
         ordered = small.distinct().checkpoint()
