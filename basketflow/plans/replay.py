@@ -13,17 +13,22 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from basketflow import schemas
 from basketflow.functions.scoring import event_weight, favourite_names
 from basketflow.operators import carts, catalog
 from basketflow.operators.affinity import profiles_from_scores
 from basketflow.operators.reports import utc_date
 from basketflow.operators.skew import heavy_keys, join_sliced
-from basketflow.schemas import DEFAULT_WEIGHTS
 from basketflow.sources.tables import TableStore
 
 PROFILES, CATALOG = "daily/user_profiles", "daily/product_catalog"
 
+_PUBLISHED_ON = T.StructField("published_on", T.DateType(), True)
+PROFILE_VERSIONS_SCHEMA = T.StructType([*schemas.USER_PROFILES_SCHEMA.fields, _PUBLISHED_ON])
+CATALOG_VERSIONS_SCHEMA = T.StructType([*schemas.PRODUCT_CATALOG_SCHEMA.fields, _PUBLISHED_ON])
+
 
 def first_version_after(time: str, dates: list[dt.date]) -> Column:
     """The first publication date that begins after an event's time, NULL if none does."""
@@ -39,7 +44,7 @@ def profile_versions(events: DataFrame, dates: list[dt.date]) -> DataFrame:
     """
     scored = events.where(F.col("category").isNotNull()).withColumn("published_on", first_version_after("event_timestamp", dates))
     added = scored.where(F.col("published_on").isNotNull()).groupBy("user_id", "category", "published_on").agg(
-        F.sum(event_weight("event_type", DEFAULT_WEIGHTS)).cast("long").alias("added")
+        F.sum(event_weight("event_type", schemas.DEFAULT_WEIGHTS)).cast("long").alias("added")
     )
     by_date = Window.partitionBy("user_id", "category").orderBy("published_on")
     totals = added.withColumn("score", F.sum("added").over(by_date)).withColumn("until", F.lead("published_on").over(by_date))
@@ -88,8 +93,8 @@ def as_published(versions: DataFrame, key: str, asked: DataFrame) -> DataFrame:
 def replay_decisions(store: TableStore, requests: DataFrame) -> DataFrame:
     """Answer every request row from the profiles and the catalog that were current on its date."""
     asked = requests.withColumn("asked_on", utc_date("requested_at"))
-    profiles = as_published(store.read(PROFILES), "user_id", asked)
-    products = as_published(store.read(CATALOG), "item_id", asked)
+    profiles = as_published(store.read(PROFILES, PROFILE_VERSIONS_SCHEMA), "user_id", asked)
+    products = as_published(store.read(CATALOG, CATALOG_VERSIONS_SCHEMA), "item_id", asked)
     p = profiles.select(F.struct("user_id", "asked_on").alias("_user"), favourite_names("top_categories").alias("_names"), F.lit(True).alias("_has_p"))
     c = products.select(F.struct("item_id", "asked_on").alias("_item"), F.col("category").alias("_cat"), F.col("brand").alias("_brand"), F.lit(True).alias("_has_c"))
     keyed = asked.withColumn("_user", F.struct("user_id", "asked_on")).withColumn("_item", F.struct("item_id", "asked_on"))

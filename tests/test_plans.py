@@ -3,6 +3,8 @@
 import pytest
 
 from basketflow import jobs
+from basketflow.operators import baskets, cleaning, reports
+from basketflow.sources import inputs
 
 
 def plan(df) -> str:
@@ -29,15 +31,21 @@ def full_metadata(spark):
 
 
 def test_purchase_filter_reaches_the_scan(spark, sf_small, full_metadata):
-    text = plan(jobs.purchase_baskets(spark, sf_small))
+    text = plan(baskets.purchase_baskets(cleaning.clean_logs(inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet"))))
     assert "EqualTo(event_type,purchase)" in text
 
 
 def test_scan_reads_only_needed_columns(spark, sf_small, full_metadata):
-    text = plan(jobs.clean_event_type_counts(spark, sf_small))
+    text = plan(reports.event_type_counts(cleaning.clean_logs(inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet"))))
     assert "ReadSchema: struct<session_id:string,user_id:string,event_type:string,product_id:string>" in text
 
 
+def test_stored_log_is_read_by_event_type(spark, sf_small, full_metadata):
+    jobs.clean_logs(spark, sf_small)
+    text = plan(jobs.purchase_baskets(spark, sf_small))
+    assert "(event_type#" in text.split("PartitionFilters: ")[1].split("PushedFilters")[0]
+
+
 def test_uncapped_carts_do_not_gather_in_one_partition(spark, sf_small):
     text = plan(jobs.abandoned_carts(spark, sf_small))
     assert "SinglePartition" not in text

@@ -1,7 +1,5 @@
 """Jobs cover every row and every file, and keep out of each other's stored tables."""
 
-import os
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from basketflow.plans import ingest
 from basketflow.sources import inputs
 from basketflow.sources.tables import TableStore
 from tests.helpers import bag
+from tests.test_export import Shelf
 
 
 @pytest.fixture
@@ -57,14 +56,13 @@ def test_stopped_ingest_is_completed_once(spark, sf_small, tmp_path, monkeypatch
     assert counts[0] == counts[1] and counts[0][0] > 0 and counts[0][1] == rejected.count() > 0
 
 
-def test_second_export_leaves_one_document_per_key(spark, folder_tables):
-    first, second = (bag(jobs.batched_serving_export(spark, folder_tables).collect()) for _ in range(2))
+def test_second_export_leaves_one_document_per_key(spark, folder_tables, tmp_path):
+    shelf = Shelf(tmp_path)
+    first, second = (bag(jobs.batched_serving_export(spark, folder_tables, shelf).collect()) for _ in range(2))
     assert first == second
-    root = f"{jobs.store_for(spark, folder_tables).root}/documents"
-    for export in os.listdir(root.removeprefix("file:")):
-        for name in ("user_profiles", "item_pairs", "product_catalog"):
-            found = spark.read.json(f"{root}/{export}/{name}/*.jsonl").groupBy("_id").count()
-            assert found.where("count > 1").count() == 0
+    for row in jobs.publish_serving(spark, folder_tables).collect():
+        documents, sizes = shelf.read(row.table)
+        assert len({str(d["_id"]) for d in documents}) == len(documents) == row.row_count and max(sizes) <= 1000
 
 
 def test_offers_follow_the_response_of_each_category(spark):
