@@ -63,6 +63,11 @@ def _history(messages: DataFrame, daily: DataFrame, key: str, prefix: str) -> Da
     )
 
 
+def _signed_log(c: str):
+    """Logarithm of 1 + the size of a value, with the value's sign: prices, and so their sums, may be negative."""
+    return F.signum(c) * F.log1p(F.abs(c))
+
+
 def conversion_features(outcomes: DataFrame, clean: DataFrame) -> DataFrame:
     """One feature row per distinct message, using only events before its day."""
     msgs = outcomes.dropDuplicates(["message_id"]).withColumn("msg_day", utc_date("sent_at"))
@@ -75,8 +80,8 @@ def conversion_features(outcomes: DataFrame, clean: DataFrame) -> DataFrame:
         F.col("offer_pct").cast("double").alias("offer"),
         F.col("converted").cast("double").alias("label"),
         (F.col("message_id") % 5 == 0).alias("is_eval"),
-        *[F.log1p(F.col(f"u_{c}")).alias(f"lu_{c}") for c in ("views", "carts", "purchases", "spend")],
-        *[F.log1p(F.col(f"i_{c}")).alias(f"li_{c}") for c in ("views", "carts", "purchases", "spend")],
+        *[_signed_log(f"u_{c}").alias(f"lu_{c}") for c in ("views", "carts", "purchases", "spend")],
+        *[_signed_log(f"i_{c}").alias(f"li_{c}") for c in ("views", "carts", "purchases", "spend")],
         ((F.col("u_purchases") + 1) / (F.col("u_carts") + 2)).alias("u_buy_rate"),
         ((F.col("i_purchases") + 1) / (F.col("i_carts") + 2)).alias("i_buy_rate"),
     )

@@ -1,12 +1,14 @@
 """Sketch estimates within their stated error; learned scores meet their quality bar."""
 
+import datetime as dt
+
 import duckdb
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
-from basketflow import jobs
+from basketflow import jobs, schemas
 from basketflow.operators import cleaning, models
 from basketflow.sources import inputs
 
@@ -102,3 +104,12 @@ def test_recommendations_follow_each_users_own_purchases(spark):
     found = models.recommended(model, spark.createDataFrame(users, "u int, bought long"), 10).groupBy("u").count().collect()
     counts = {r.u: r["count"] for r in found}
     assert all(min(60, 10 + bought) <= counts[u] <= 10 + 2 * bought for u, bought in users)
+
+
+def test_conversion_features_with_more_refunded_than_spent(spark):
+    # Made-up log: a purchase with a negative price, on the day before the message.
+    event = (dt.datetime(2025, 10, 1), "s", "u", "purchase", "i", -25.0, *[None] * 7)
+    message = (1, "u", "s", "i", dt.datetime(2025, 10, 2), "email", 10, 0)
+    outcomes = spark.createDataFrame([message], "message_id long, user_id string, session_id string, item_id string, sent_at timestamp, channel string, offer_pct int, converted int")
+    row = models.conversion_features(outcomes, spark.createDataFrame([event], schemas.CLEAN_SCHEMA)).first()
+    assert None not in row and row.lu_spend == row.li_spend < 0 < row.lu_purchases
