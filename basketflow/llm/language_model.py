@@ -10,8 +10,7 @@ the documents, and the copies are averaged, each word's by how much they learnt
 about it. What the model calls "another word" gets its share of that probability
 by its smoothed count.
 
-Probabilities are normalised per context word: exactly over the most frequent
-words, and over the others, if they are many, from a fixed draw by frequency.
+Probabilities are normalised exactly, per context word over all predicted words.
 
 The vectors and the counts of the most frequent words go to every task; all other
 counts are few enough per word to be joined to the documents that hold them.
@@ -46,7 +45,6 @@ BATCH, NOISE, RATE = 1024, 64, 0.05
 FIRST_PAIRS = 1_500_000  # trained on before the documents are dealt to tasks; a smaller corpus is repeated up to that
 ROUNDS = 2  # of training in tasks, each on another part of the documents
 HELD_PAIRS = 1 << 20  # shuffled at a time
-SUMMED_WORDS = 4096  # exactly normalised over, and as many drawn from the others
 BLOCK = 1024  # words whose vectors are averaged together
 END = 1  # key of the token that ends a text; words have hashes as keys
 
@@ -131,19 +129,14 @@ class Model:
 
     def log_totals(self, first: int, last: int) -> np.ndarray:
         """Logarithm of the summed exponential scores of all classes after each of the contexts first to last - 1."""
-        size = len(self.shares)
-        chosen, weight = np.arange(size), np.zeros(size)
-        if size > 2 * SUMMED_WORDS:
-            chosen = np.append(chosen[:SUMMED_WORDS], size - 1)  # the last class, any other word, is a frequent one
-            reached = np.cumsum(self.shares[SUMMED_WORDS:-1])
-            drawn = SUMMED_WORDS + np.searchsorted(reached, (np.arange(SUMMED_WORDS) + 0.5) / SUMMED_WORDS * reached[-1])
-            weight = np.concatenate([np.zeros(len(chosen)), np.log(reached[-1] / SUMMED_WORDS / self.shares[drawn])])
-            chosen = np.concatenate([chosen, drawn])
-        words, out = self.values[1, chosen], np.zeros(last - first)
-        for at in range(first, last, 256):
-            scores = self.values[0, at : min(at + 256, last)] @ words.T + weight.astype(np.float32)
-            most = scores.max(1, keepdims=True)
-            out[at - first : at - first + len(scores)] = most[:, 0] + np.log(np.exp(scores - most).sum(1))
+        out = np.full(last - first, -np.inf)
+        for at in range(0, last - first, 128):  # blocks of scores that fit into a core's cache
+            rows, total = self.values[0, first + at : min(first + at + 128, last)], out[at : at + 128]
+            for word in range(0, len(self.shares), 2048):
+                scores = rows @ self.values[1, word : word + 2048].T
+                most = scores.max(1)
+                scores -= most[:, None]
+                np.logaddexp(total, most + np.log(np.exp(scores, out=scores).sum(1)), out=total)
         return out
 
 
