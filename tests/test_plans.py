@@ -3,7 +3,7 @@
 import pytest
 
 from basketflow import jobs
-from basketflow.operators import baskets, cleaning, reports
+from basketflow.operators import baskets, catalog, cleaning, reports
 from basketflow.sources import inputs
 
 
@@ -49,3 +49,13 @@ def test_stored_log_is_read_by_event_type(spark, sf_small, full_metadata):
 def test_uncapped_carts_do_not_gather_in_one_partition(spark, sf_small):
     text = plan(jobs.abandoned_carts(spark, sf_small))
     assert "SinglePartition" not in text
+
+
+def test_latest_stock_parses_a_cell_once(spark, sf_small, full_metadata):
+    raw = inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")
+    assert plan(catalog.latest_stock(cleaning.clean_logs(raw))).count("from_json") == 1
+
+
+def test_conditions_on_stock_parse_a_cell_once(spark, sf_small, full_metadata):
+    raw = inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")
+    assert plan(cleaning.clean_logs(raw).where("stock is not null").select("item_id")).count("from_json") == 1
