@@ -33,7 +33,8 @@ CATALOG_VERSIONS_SCHEMA = T.StructType([*schemas.PRODUCT_CATALOG_SCHEMA.fields,
 def first_version_after(time: str, dates: list[dt.date]) -> Column:
     """The first publication date that begins after an event's time, NULL if none does."""
     published = F.array(*[F.lit(d) for d in sorted(dates)]).cast("array<date>")
-    return F.array_min(F.filter(published, lambda d: d > utc_date(time)))
+    # The event's day is the only element of an array, so that it is computed once and not for every date.
+    return F.get(F.transform(F.array(utc_date(time)), lambda day: F.array_min(F.filter(published, lambda d: d > day))), F.lit(0))
 
 
 def profile_versions(events: DataFrame, dates: list[dt.date]) -> DataFrame:

@@ -1,9 +1,12 @@
 """Physical plans: pushdown, no cartesian products, no Python in the hot path."""
 
+import datetime as dt
+
 import pytest
 
 from basketflow import jobs
 from basketflow.operators import baskets, catalog, cleaning, reports
+from basketflow.plans import replay
 from basketflow.sources import inputs
 
 
@@ -64,3 +67,12 @@ def test_conditions_on_stock_parse_a_cell_once(spark, sf_small, full_metadata):
 def test_repeated_rows_are_counted_after_they_are_dealt_out(spark, sf_small, full_metadata):
     text = plan(cleaning.duplicate_event_report(inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")))
     assert text.count("Exchange") == 1 and "Aggregate" not in text[text.index("Exchange"):]
+
+
+def test_publication_dates_are_compared_with_a_day_computed_once(spark, full_metadata):
+    dates = [dt.date(2025, 10, day) for day in range(1, 4)]
+    times = spark.createDataFrame([(dt.datetime(2025, 10, 1, 12),), (dt.datetime(2025, 10, 3),), (None,)], "t timestamp")
+    found = times.select(replay.first_version_after("t", dates).alias("on"))
+    assert [r.on for r in found.collect()] == [dates[1], None, None]
+    compared = found._jdf.queryExecution().analyzed().toString().rsplit("lambdafunction", 1)[1]
+    assert "utc" not in compared
