@@ -133,13 +133,14 @@ def current_pairs(store: TableStore) -> DataFrame:
 # -- clean events -------------------------------------------------------------
 
 def start_clean_logs(raw: DataFrame, store: TableStore, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
-    """Append the clean rows and the rejected rows of every micro-batch, exactly once."""
+    """Append the clean rows and the rejected rows of every micro-batch, exactly once.
+
+    Both read the arrived files, which are far smaller than their rows held in memory.
+    """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         store.append_batch(cleaning.cleaning_rejects(batch), REJECTS, _key(batch_id))
         store.append_batch(cleaning.clean_logs(batch), CLEAN, _key(batch_id))
-        batch.unpersist()
 
     return _start(raw.writeStream.foreachBatch(commit), checkpoint, trigger)
 

@@ -106,3 +106,11 @@ def test_a_cart_row_that_comes_again_is_not_emitted_again(spark, tmp_path):
         _run(spark, str(folder), lambda s, st, ck: sq.start_abandoned_carts(s, profiles, st, ck), store, str(tmp_path / "ck"), 1)
     out = store.read_batches(sq.CAMPAIGNS, sq.STREAM_CAMPAIGNS_SCHEMA)
     assert [r.user_id for r in out.where("user_id <> 'other'").collect()] == ["left"]
+
+
+def test_arrived_rows_are_not_held_in_memory(spark, arriving, tmp_path, monkeypatch):
+    held = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda self, *_: held.append(self) or self)
+    store = TableStore(spark, str(tmp_path / "s"))
+    _run(spark, arriving, sq.start_clean_logs, store, str(tmp_path / "ck"), 5)
+    assert not held and store.read_batches(sq.CLEAN, schemas.CLEAN_SCHEMA).count() > 0
