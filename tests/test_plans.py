@@ -61,7 +61,8 @@ def test_latest_stock_parses_a_cell_once(spark, sf_small, full_metadata):
 
 def test_conditions_on_stock_parse_a_cell_once(spark, sf_small, full_metadata):
     raw = inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")
-    assert plan(cleaning.clean_logs(raw).where("stock is not null").select("item_id")).count("from_json") == 1
+    text = plan(cleaning.clean_logs(raw).where("coalesce(stock, 0) > 5").select("item_id"))
+    assert text.split("FileScan")[0].count("from_json") == 1  # the scan only lists the condition again
 
 
 def test_repeated_rows_are_counted_after_they_are_dealt_out(spark, sf_small, full_metadata):
