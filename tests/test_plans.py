@@ -8,6 +8,7 @@ from basketflow import jobs
 from basketflow.operators import baskets, catalog, cleaning, reports
 from basketflow.plans import replay
 from basketflow.sources import inputs
+from basketflow.sources.tables import TableStore
 
 
 def plan(df) -> str:
@@ -77,3 +78,22 @@ def test_publication_dates_are_compared_with_a_day_computed_once(spark, full_met
     assert [r.on for r in found.collect()] == [dates[1], None, None]
     compared = found._jdf.queryExecution().analyzed().toString().rsplit("lambdafunction", 1)[1]
     assert "utc" not in compared
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """Plans of the tables that are written, by name."""
+    plans, write = {}, TableStore.write
+
+    def noted(self, df, name, *args, **options):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return write(self, df, name, *args, **options)
+
+    monkeypatch.setattr(TableStore, "write", noted)
+    return plans
+
+
+def test_clean_log_is_written_where_it_was_read(spark, sf_small, written):
+    scan = plan(inputs.raw_events(spark, sf_small)).count("Exchange")
+    jobs.clean_logs(spark, sf_small + "/.")
+    assert written["clean_logs"].count("Exchange") == scan
