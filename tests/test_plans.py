@@ -4,9 +4,9 @@ import datetime as dt
 
 import pytest
 
-from basketflow import jobs
+from basketflow import jobs, schemas
 from basketflow.operators import baskets, catalog, cleaning, reports
-from basketflow.plans import replay
+from basketflow.plans import history, replay
 from basketflow.sources import inputs
 from basketflow.sources.tables import TableStore
 
@@ -97,3 +97,12 @@ def test_clean_log_is_written_where_it_was_read(spark, sf_small, written):
     scan = plan(inputs.raw_events(spark, sf_small)).count("Exchange")
     jobs.clean_logs(spark, sf_small + "/.")
     assert written["clean_logs"].count("Exchange") == scan
+
+
+def test_history_is_shuffled_once(spark, tmp_path, written):
+    cells = [f"2025-10-0{day} 10:00:00" for day in (1, 2, 2)]
+    rows = [(at, "s", "u", "view", "i", "5", None, None, None) for at in cells]
+    raw = spark.createDataFrame(rows, schemas.RAW_SCHEMA)
+    found = history.build_history(TableStore(spark, str(tmp_path)), [raw]).select("event_date", "copies").collect()
+    assert sorted((row.event_date.day, row.copies) for row in found) == [(1, 1), (2, 2)]
+    assert written["event_history"].count("Exchange") == 1
