@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.baskets import basket_pairs
 from basketflow.operators.reports import utc_date
+from basketflow.sources.tables import shared_dir
 
 SKETCH_SIZE = 14  # log2 of the users a sketch keeps: exact up to 16,384 users, then a standard error of 0.8% of the union
 
@@ -31,10 +32,14 @@ def category_overlap(clean: DataFrame) -> DataFrame:
 
     Each category's users are kept as a Theta sketch of bounded size, made
     where the events are; only the sketches are paired, as items of one basket.
+    They are stored first: pairing reads them several times, the events are read
+    once. Events without a category go after that, as a condition before it would
+    parse every cell of an unstored log twice.
     """
-    users = clean.where(F.col("category").isNotNull()).groupBy(F.col("category").alias("item_id"))
+    shared_dir(clean.sparkSession)
     marked = F.concat(F.lit("u"), "user_id")  # sketches leave out empty strings, but an empty id is an id
-    sketches = users.agg(F.theta_sketch_agg(marked, SKETCH_SIZE).alias("users")).withColumn("session_id", F.lit(0))
+    users = clean.groupBy(F.col("category").alias("item_id")).agg(F.theta_sketch_agg(marked, SKETCH_SIZE).alias("users"))
+    sketches = users.checkpoint().where(F.col("item_id").isNotNull()).withColumn("session_id", F.lit(0))
     pairs = basket_pairs(sketches, carry="users")
     return pairs.select(
         F.col("item_1").alias("category_1"),

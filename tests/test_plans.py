@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from basketflow import jobs, schemas
-from basketflow.operators import baskets, catalog, cleaning, reports
+from basketflow.operators import audiences, baskets, catalog, cleaning, reports
 from basketflow.plans import history, replay
 from basketflow.sources import inputs
 from basketflow.sources.tables import TableStore
@@ -106,3 +106,10 @@ def test_history_is_shuffled_once(spark, tmp_path, written):
     found = history.build_history(TableStore(spark, str(tmp_path)), [raw]).select("event_date", "copies").collect()
     assert sorted((row.event_date.day, row.copies) for row in found) == [(1, 1), (2, 2)]
     assert written["event_history"].count("Exchange") == 1
+
+
+def test_audiences_are_sketched_once(spark):
+    clean = spark.createDataFrame([("u1", "a"), ("u1", "b"), ("u2", "b"), ("u3", None)], "user_id string, category string")
+    overlap = audiences.category_overlap(clean)
+    assert [tuple(row) for row in overlap.collect()] == [("a", "b", 1.0, 2.0)]
+    assert "theta_sketch_agg" not in plan(overlap)
