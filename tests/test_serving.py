@@ -170,3 +170,9 @@ def test_profile_export_round_trip(spark, sf_small):
     got = jobs.profile_name_export(spark, sf_small)
     assert got.schema == schemas.PROFILE_NAMES_SCHEMA
     assert got.where(F.exists("top_category_names", lambda n: n == "")).count() == 0
+
+
+def test_looking_up_products_stores_no_clean_log(spark, sf_small):
+    folder = sf_small + "/./././."
+    jobs.product_lookup(spark, folder).collect()
+    assert not jobs.store_for(spark, folder).exists("clean_logs")
