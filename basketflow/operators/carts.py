@@ -22,6 +22,9 @@ from basketflow.schemas import PRODUCT_NOT_FOUND, PROFILE_NOT_FOUND
 
 CART_KEYS = ("user_id", "session_id", "item_id")
 
+# What carts, campaigns and the profiles behind them need of the clean events.
+CART_COLUMNS = ("event_timestamp", *CART_KEYS, "event_type", "price", "category")
+
 
 def cart_rows(clean: DataFrame) -> DataFrame:
     return clean.where((F.col("event_type") == "cart") & F.col("category").isNotNull())

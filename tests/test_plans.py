@@ -113,3 +113,15 @@ def test_audiences_are_sketched_once(spark):
     overlap = audiences.category_overlap(clean)
     assert [tuple(row) for row in overlap.collect()] == [("a", "b", 1.0, 2.0)]
     assert "theta_sketch_agg" not in plan(overlap)
+
+
+def test_campaigns_parse_and_store_only_what_they_need(spark, sf_small, written, full_metadata):
+    assert jobs.campaign_counts(spark, sf_small + "/./.").count() == 2
+    assert "clean_logs" not in written
+    (clean,) = [text for name, text in written.items() if name.startswith("clean_")]
+    assert "from_json" in clean and "user_metadata" not in clean
+
+
+def test_catalog_parses_a_cell_once(spark, sf_small, full_metadata):
+    raw = inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")
+    assert plan(catalog.product_catalog(cleaning.clean_logs(raw))).count("from_json") == 1
