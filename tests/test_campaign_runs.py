@@ -77,3 +77,13 @@ def test_nightly_batch_against_plain_loops(spark, sf_small):
     before = jobs.assign_campaigns(spark, sf_small)
     assert nightly.all_campaigns(jobs.store_for(spark, sf_small)).count() == before.count() + len(expected)
     assert before.join(got, ["user_id", "session_id", "item_id"], "left_semi").count() == 0
+
+
+def test_backtest_and_campaigns_share_the_stored_columns(spark, sf_small):
+    folder = sf_small + "/././."
+    jobs.favourite_rule_backtest(spark, folder).collect()
+    store = jobs.store_for(spark, folder)
+    (table,) = [name for name in store._children(store.root) if name.startswith("clean_")]
+    assert table != "clean_logs"
+    jobs.assign_campaigns(spark, folder).collect()
+    assert len(store.versions(table)) == 1 and not store.exists("clean_logs")
