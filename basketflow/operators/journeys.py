@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketflow.sources.tables import shared_dir
 
 MIN_SHARE = 0.02  # of the buying sessions that must follow a path
+PATH_COLUMNS = ("event_timestamp", "session_id", "event_type", "category")  # of the clean events
 
 
 def category_paths(clean: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
@@ -41,7 +42,8 @@ def category_paths(clean: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
         if frequent.isEmpty():
             break
         levels.append(frequent)
-        followed = followed.join(frequent, "path", "left_semi")
+        # However many sessions there are, few paths are followed by a share of them: no need to deal sessions out by path.
+        followed = followed.join(F.broadcast(frequent), "path", "left_semi")
         before = F.array_max(F.filter("times", lambda t: t < F.col("at")))
         longer = followed.join(times, "session_id").select(
             "session_id", F.concat(F.array("category"), "path").alias("path"), before.alias("at")

@@ -154,3 +154,21 @@ def test_empty_log(spark):
     clean = as_clean(spark, [])
     for job in (audiences.weekly_retention, audiences.category_overlap, journeys.category_paths, journeys.cart_to_purchase_time):
         assert job(clean).collect() == []
+
+
+def test_paths_are_compared_without_dealing_sessions_out_by_path(spark, monkeypatch):
+    clean, plans = as_clean(spark, made_log(5)), []
+    checkpoint = type(clean).checkpoint
+
+    def noted(self, *args):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args)
+
+    monkeypatch.setattr(type(clean), "checkpoint", noted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to send to every task
+    try:
+        assert journeys.category_paths(clean).count() > 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    steps = [text for text in plans if "Join" in text and "path#" in text]
+    assert steps and not any("SortMergeJoin [path" in text for text in steps)
