@@ -260,8 +260,10 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
     Confidence is the weighted event count (view 1, cart 3, purchase 5) per
     (user, item); items the user already purchased are not recommended.
     """
-    inter = clean.groupBy("user_id", "item_id").agg(F.sum(event_weight("event_type")).cast("float").alias("strength"))
-    # Stored once: numbering again after training could give other numbers.
+    # Stored once, so that the log is read once, and numbering again after training can't give other numbers.
+    inter = clean.groupBy("user_id", "item_id").agg(
+        F.sum(event_weight("event_type")).cast("float").alias("strength"), F.max(_is("purchase")).alias("bought")
+    ).checkpoint()
     users = _dense_ids(inter, "user_id", "u").checkpoint()
     items = _dense_ids(inter, "item_id", "i").checkpoint()
     data = inter.join(users, "user_id").join(items, "item_id").select("u", "i", "strength").checkpoint()
@@ -272,7 +274,7 @@ def implicit_item_recommendations(clean: DataFrame, k: int = 10, rank: int = 16,
         regParam=0.05, alpha=1.0, seed=SEED, coldStartStrategy="drop", nonnegative=True,
     )
     model = als.fit(data)
-    bought = clean.where(_is("purchase")).select("user_id", "item_id").distinct()
+    bought = inter.where("bought").select("user_id", "item_id")
     recs = recommended(model, bought.join(users, "user_id", "right").groupBy("u").agg(F.count("item_id").alias("bought")), k)
     named = recs.join(users, "u").join(items, "i").join(bought, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "item_id")

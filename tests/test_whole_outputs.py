@@ -83,3 +83,17 @@ def test_long_chain_is_one_component(spark):
     chain = spark.range(300).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     labels = graph.component_labels(chain.unionByName(spark.createDataFrame([(900, 901), (902, 901), (7, 7)], "src long, dst long")))
     assert {(r.node, r.label) for r in labels.collect()} == {(i, 0) for i in range(301)} | {(i, 900) for i in (900, 901, 902)}
+
+
+def test_recommendations_read_the_events_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    # Made-up interactions.
+    rows = [(None, "s", f"u{k % 7}", ("view", "purchase")[k % 5 == 0], f"i{k % 11}", *[None] * 8) for k in range(60)]
+    clean = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), schemas.CLEAN_SCHEMA)
+    assert models.implicit_item_recommendations(clean, k=2, rank=2, max_iter=1).count() > 0
+    assert read.value == len(rows)
