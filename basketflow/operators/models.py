@@ -136,13 +136,14 @@ def session_features(clean: DataFrame) -> DataFrame:
     feats = browse.groupBy("session_id").agg(
         F.count_if(_is("view")).alias("views"),
         F.count_if(_is("cart")).alias("carts"),
-        F.count_distinct("item_id").alias("items"),
-        F.count_distinct("category").alias("categories"),
+        # Sets rather than distinct counts, which would repeat every row once for each of them.
+        F.size(F.collect_set("item_id")).alias("items"),
+        F.size(F.collect_set("category")).alias("categories"),
         F.coalesce(F.sum(F.when(_is("cart"), F.col("price"))), F.lit(0.0)).alias("cart_value"),
         F.coalesce(F.avg("price"), F.lit(0.0)).alias("mean_price"),
         F.coalesce(F.max(ts).cast("double") - F.min(ts).cast("double"), F.lit(0.0)).alias("duration"),
         F.coalesce(F.hour(F.min(ts)), F.lit(-1)).cast("double").alias("start_hour"),
-        F.count_distinct("user_id").alias("users"),
+        F.size(F.collect_set("user_id")).alias("users"),
         F.mode("device", deterministic=True).alias("device"),
         F.mode("user_tier", deterministic=True).alias("tier"),
         F.mode(_referrer_kind(), deterministic=True).alias("referrer"),

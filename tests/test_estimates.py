@@ -113,3 +113,8 @@ def test_conversion_features_with_more_refunded_than_spent(spark):
     outcomes = spark.createDataFrame([message], "message_id long, user_id string, session_id string, item_id string, sent_at timestamp, channel string, offer_pct int, converted int")
     row = models.conversion_features(outcomes, spark.createDataFrame([event], schemas.CLEAN_SCHEMA)).first()
     assert None not in row and row.lu_spend == row.li_spend < 0 < row.lu_purchases
+
+
+def test_session_features_do_not_repeat_rows(spark, sf_small):
+    text = models.session_features(jobs.clean_events(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "Expand" not in text
