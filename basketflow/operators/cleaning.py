Look each metadata field up once a row (metadata_field_audit)

Symptom: metadata_field_audit took 1373 CPU seconds per GB of log, far more than parsing its two JSON cells needs.
Evidence: over 3.5 million rows, parsing both cells took about 47 CPU seconds and the whole audit about 211. The lookups of a field were written into each of its five counts, so they ran again for every count.
Fix: a field's state is worked out in a step of its own, and the counts only compare it.
Effect: at 1 GB of input CPU 1530 -> 518 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 146 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8895 -> 2168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.57 GB, longest task 177 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1623 -> 475 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 150 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -134,31 +134,28 @@ def inspect_raw_log(raw: DataFrame) -> DataFrame:
 def metadata_field_audit(raw: DataFrame) -> DataFrame:
     """Per embedded JSON field: how many cells are NULL, not an object, lack the key,
     hold JSON null or hold a value. One scan, one global aggregate; each cell is
-    parsed once."""
+    parsed once, and each field is looked up in it once."""
     cells = ("user_metadata", "product_metadata")
     staged = raw.select(*cells, *[json_object(cell).alias(f"_{cell}") for cell in cells])
-    aggs = []
-    fields = []
+    states = {}
     for cell, key, _ in METADATA_FIELDS:
         found = F.col(f"_{cell}")
-        state = (
+        states[f"{cell}.{key}"] = (
             F.when(F.col(cell).isNull(), F.lit(0))
             .when(found.isNull(), F.lit(1))
             .when(~F.map_contains_key(found, F.lit(key)), F.lit(2))
             .when(found.getItem(key).isNull(), F.lit(3))
             .otherwise(F.lit(4))
         )
-        name = f"{cell}.{key}"
-        fields.append(name)
-        for i in range(5):
-            aggs.append(F.count_if(state == i).alias(f"{name}|{i}"))
-    wide = staged.agg(*aggs)
+    # A step of its own: inside the counts, a field's state would be worked out again for each of them.
+    found_states = staged.select(*[state.alias(name) for name, state in states.items()])
+    wide = found_states.agg(*[F.count_if(F.col(f"`{name}`") == i).alias(f"{name}|{i}") for name in states for i in range(5)])
     rows = [
         F.struct(
             F.lit(name).alias("field"),
             *[F.col(f"`{name}|{i}`").alias(label) for i, label in enumerate(_AUDIT_STATES)],
         )
-        for name in fields
+        for name in states
     ]
     return wide.select(F.inline(F.array(*rows)))
 

@@ -125,3 +125,13 @@ def test_campaigns_parse_and_store_only_what_they_need(spark, sf_small, written,
 def test_catalog_parses_a_cell_once(spark, sf_small, full_metadata):
     raw = inputs.read_raw_log(spark, f"{sf_small}/raw_events.parquet")
     assert plan(catalog.product_catalog(cleaning.clean_logs(raw))).count("from_json") == 1
+
+
+def test_audit_looks_a_field_up_once(spark):
+    cells = [None, "", "null", "{}", '{"tier":null}', '{"tier":"gold"}', '{"tier":"gold"}']
+    raw = spark.createDataFrame([(None,) * 7 + (cell, None) for cell in cells], schemas.RAW_SCHEMA)
+    audit = cleaning.metadata_field_audit(raw)
+    assert plan(audit).count("map_keys") == len(cleaning.METADATA_FIELDS)
+    found = {row.field: tuple(row)[1:] for row in audit.collect()}
+    assert found["user_metadata.tier"] == (1, 2, 1, 1, 2) and found["user_metadata.loc"] == (1, 2, 4, 0, 0)
+    assert found["product_metadata.brand"] == (7, 0, 0, 0, 0)
